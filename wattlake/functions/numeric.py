@@ -27,9 +27,15 @@ def exact_sum(c: Column) -> Column:
 
 
 def exact_mean(c: Column) -> Column:
-    """Mean of a two-decimal double column, each non-null row weighing once."""
-    exact = F.try_divide(F.sum(c.try_cast(_EXACT)).cast("double"), F.count(c).cast("double"))
-    return F.when(_not_exact(c) > 0, F.avg(c)).otherwise(exact)
+    """Mean of a two-decimal double column, each non-null row weighing once.
+
+    The exact decimal sum is divided by the count in decimal arithmetic (20
+    decimal places) and rounded to a double once, so 0.21 / 3 gives 0.07.
+    """
+    total = F.sum(c.try_cast(_EXACT)).try_cast(DecimalType(20, 2))
+    exact = F.try_divide(total, F.count(c).cast(DecimalType(20, 0))).cast("double")
+    fallback = (_not_exact(c) > 0) | (F.count(c) > 0) & total.isNull()
+    return F.when(fallback, F.avg(c)).otherwise(exact)
 
 
 def fixed_point(c: Column, precision: int, scale: int) -> Column:
