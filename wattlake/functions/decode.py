@@ -17,5 +17,5 @@ def decode_json_object(value: Column, ddl: str) -> Column:
     whose fields are all null.  The row itself is never dropped.
     """
     text = value.cast("string")
-    parsed = F.from_json(text, ddl, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
-    return F.when(F.is_valid_utf8(text), parsed)
+    utf8 = F.when(F.is_valid_utf8(text), text)
+    return F.from_json(utf8, ddl, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})

@@ -23,11 +23,12 @@ def decode_telemetry(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Source coordinates are kept, plus any log columns named in ``keep``.
     """
     body = decode_json_object(F.col("value"), TELEMETRY_BODY)
-    return log.select(
-        *SOURCE_COLUMNS, *keep,
-        *[body.getField(f).alias(f) for f in TELEMETRY_FIELDS],
-        F.col("arrival_ts").alias("ingestion_timestamp"),
-    )
+    # Decode into one struct first and expand it in a second projection, so
+    # the body is parsed once rather than once per field.
+    return log.select(*SOURCE_COLUMNS, *keep, body.alias("body"),
+                      F.col("arrival_ts").alias("ingestion_timestamp")).select(
+        *SOURCE_COLUMNS, *keep, *[F.col("body").getField(f).alias(f) for f in TELEMETRY_FIELDS],
+        "ingestion_timestamp")
 
 
 def flag_validity(decoded: DataFrame) -> DataFrame:

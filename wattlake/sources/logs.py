@@ -35,18 +35,22 @@ def read_topic_log(spark: SparkSession, path: str, spread: bool = True) -> DataF
 
 
 def stream_topic_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                     ) -> DataFrame:
+                     spread: bool = True) -> DataFrame:
     """A topic log stored as parquet files, read as a stream from its first file.
 
     ``path`` may name a folder that receives new files or a single file; a
-    single file is read through a glob so the file source accepts it.
+    single file is read through a glob so the file source accepts it.  With
+    ``spread`` each micro-batch is dealt round-robin over the cluster's cores
+    before decoding, as a few large files or topic partitions would otherwise
+    decode in a few tasks.
     """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.endswith(".parquet"):
         path = path + "*"
-    return reader.parquet(path)
+    log = reader.parquet(path)
+    return log.repartition(spark.sparkContext.defaultParallelism) if spread else log
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
