@@ -19,9 +19,9 @@ from wattlake.operators import gold as gold_ops
 from wattlake.operators import hierarchy, quality, reports
 from wattlake.operators import warehouse as wh
 from wattlake.operators.constraints import constraint_audit
-from wattlake.plans.lakehouse import Lakehouse, build_lakehouse, time_of_key
-from wattlake.schemas import DEFAULT_AS_OF, FACT_EVENT_COLUMNS
-from wattlake.session import fresh_folder, pin_utc, run_folder
+from wattlake.plans.lakehouse import Lakehouse, build_lakehouse
+from wattlake.schemas import DEFAULT_AS_OF
+from wattlake.session import fresh_folder, pin_utc
 
 AS_OF = DEFAULT_AS_OF
 SITE_ID = "site-001"
