@@ -57,9 +57,12 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
         rows.append(_row("dim_time", f"not_null_{col}", dim_time.agg(
             F.count_if(F.col(col).isNull()).alias("violations"))))
     for child, col, parent, key in FOREIGN_KEYS:
-        values = tables[child].where(F.col(col).isNotNull()).select(F.col(col).alias("k"))
+        # Count rows per distinct value before the anti join: a value held
+        # by a large share of the fact rows becomes one row, not a hot key.
+        values = (tables[child].where(F.col(col).isNotNull())
+                  .groupBy(F.col(col).alias("k")).agg(F.count(F.lit(1)).alias("n")))
         keys = tables[parent].where(F.col(key).isNotNull()).select(F.col(key).alias("k"))
         orphans = values.join(keys, "k", "left_anti").agg(
-            F.count(F.lit(1)).alias("violations"))
+            F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
         rows.append(_row(child, f"fk_{col}", orphans))
     return reduce(DataFrame.unionByName, rows)

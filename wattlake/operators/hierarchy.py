@@ -47,6 +47,12 @@ def labelled_edges(placements: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def rebuild_graph(placements: DataFrame, dim_asset: DataFrame, path: str) -> None:
+    """Replace the whole stored graph: ``<path>/vertices`` and ``<path>/edges``."""
+    hierarchy_vertices(placements, dim_asset).write.mode("overwrite").parquet(f"{path}/vertices")
+    hierarchy_edges(placements).write.mode("overwrite").parquet(f"{path}/edges")
+
+
 def hierarchy_edges(placements: DataFrame) -> DataFrame:
     """CONTAINS edges: site to building and building to asset."""
     return labelled_edges(placements).select(

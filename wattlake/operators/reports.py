@@ -29,6 +29,17 @@ def _trailing(ts: str, as_of: datetime, window: timedelta) -> Column:
     return F.col(ts) >= F.lit(as_utc(as_of) - window)
 
 
+def entity_filter(df: DataFrame, column: str, value: str) -> DataFrame:
+    """Rows whose ``column`` equals ``value`` as exact text (pushed to the scan)."""
+    return df.where(F.col(column) == F.lit(value))
+
+
+def trailing_filter(df: DataFrame, ts_col: str, as_of: datetime,
+                    window: timedelta) -> DataFrame:
+    """Rows with ``ts_col >= as_of - window``; later rows are kept too."""
+    return df.where(_trailing(ts_col, as_of, window))
+
+
 def site_assets_with_energy(fact_energy: DataFrame, site_id: str) -> DataFrame:
     """Distinct non-null assets with energy rows at one site."""
     return (fact_energy.where((F.col("site_id") == site_id) & F.col("asset_id").isNotNull())
@@ -69,7 +80,7 @@ def site_avg_daily_energy(fact_energy: DataFrame, dim_time: DataFrame) -> DataFr
 def site_daily_energy(fact_energy: DataFrame, dim_time: DataFrame, site_id: str,
                       descending: bool = True) -> DataFrame:
     """Daily totals of one site, newest first (API) or oldest first (charts)."""
-    site_rows = fact_energy.where(F.col("site_id") == site_id)
+    site_rows = entity_filter(fact_energy, "site_id", site_id)
     daily = (site_rows.select("time_id", "energy_kwh")
              .join(dim_time.select("time_id", "date"), "time_id")
              .groupBy("date").agg(F.sum("energy_kwh").cast(TOTAL).alias("total_energy")))
@@ -86,13 +97,13 @@ def site_daily_energy_all_sites(fact_energy: DataFrame, dim_time: DataFrame) ->
 
 def site_total_energy(fact_energy: DataFrame, site_id: str) -> DataFrame:
     """All-time energy of one site: one row, null when it has none."""
-    return (fact_energy.where(F.col("site_id") == site_id)
+    return (entity_filter(fact_energy, "site_id", site_id)
             .agg(F.sum("energy_kwh").cast(TOTAL).alias("total")))
 
 
 def site_active_assets(fact_energy: DataFrame, site_id: str) -> DataFrame:
     """Exact number of distinct assets with energy rows at one site."""
-    return (fact_energy.where(F.col("site_id") == site_id)
+    return (entity_filter(fact_energy, "site_id", site_id)
             .agg(F.count_distinct("asset_id").alias("count")))
 
 
@@ -159,9 +170,8 @@ def site_energy_overview(fact_energy: DataFrame, fact_event: DataFrame) -> DataF
 def frequent_fault_assets(fact_event: DataFrame, as_of: datetime, days: int = 30,
                           threshold: int = 10) -> DataFrame:
     """Assets with more than ``threshold`` Fault events ingested in the window."""
-    return (fact_event
-            .where((F.col("event_type") == "Fault")
-                   & _trailing("ingestion_timestamp", as_of, timedelta(days=days)))
+    recent = trailing_filter(fact_event, "ingestion_timestamp", as_of, timedelta(days=days))
+    return (entity_filter(recent, "event_type", "Fault")
             .groupBy("asset_id").agg(F.count(F.lit(1)).alias("fault_count"))
             .where(F.col("fault_count") > threshold))
 
@@ -201,7 +211,7 @@ READING_COLUMNS = ["temperature", "humidity", "vibration", "power_consumption",
 
 def asset_health(fact_telemetry: DataFrame, asset_id: str) -> DataFrame:
     """The latest-ingested reading of one asset, or no row."""
-    return (fact_telemetry.where(F.col("asset_id") == asset_id)
+    return (entity_filter(fact_telemetry, "asset_id", asset_id)
             .orderBy(F.desc("ingestion_timestamp")).limit(1)
             .select(*READING_COLUMNS))
 
@@ -221,10 +231,12 @@ def asset_latest_reading_all(fact_telemetry: DataFrame) -> DataFrame:
 def silent_assets(dim_asset: DataFrame, fact_telemetry: DataFrame, as_of: datetime,
                   hours: int = 24) -> DataFrame:
     """Known assets with no reading ingested in the window, including never."""
+    # Distinct first: partial aggregation collapses a hot asset's readings
+    # inside each task, so the anti join never sees them one by one.
     recent = (fact_telemetry
               .where(_trailing("ingestion_timestamp", as_of, timedelta(hours=hours))
                      & F.col("asset_id").isNotNull())
-              .select("asset_id"))
+              .select("asset_id").distinct())
     return (dim_asset.where(F.col("asset_id").isNotNull()).select("asset_id").distinct()
             .join(recent, "asset_id", "left_anti"))
 
@@ -280,7 +292,7 @@ def site_latest_readings_fan_out(fact_telemetry: DataFrame, fact_energy: DataFra
 
 def site_assets(dim_asset: DataFrame, dim_building: DataFrame, site_id: str) -> DataFrame:
     """Assets of one site, reached through their buildings."""
-    buildings = dim_building.where(F.col("site_id") == site_id).select("building_id")
+    buildings = entity_filter(dim_building, "site_id", site_id).select("building_id")
     return (dim_asset.join(buildings, "building_id", "left_semi")
             .select("asset_id", "asset_name", "asset_type", "building_id"))
 

@@ -137,9 +137,8 @@ def hierarchy_import(spark: SparkSession, data_dir: str) -> DataFrame:
     source = lakehouse_for(spark, data_dir)
     placements = source.raw("placements")
     out = _scratch(spark, data_dir, "graph")
-    out.write("graph/edges", hierarchy.hierarchy_edges(placements))
-    return out.write("graph/vertices",
-                     hierarchy.hierarchy_vertices(placements, source.table("dim_asset")))
+    hierarchy.rebuild_graph(placements, source.table("dim_asset"), out.path("graph"))
+    return out.table("graph/vertices")
 
 
 def hierarchy_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,9 +75,13 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 def unique_messages(df: DataFrame) -> DataFrame:
     """One row per (topic_partition, topic_offset).
 
-    Replayed copies are identical, so any one may stand for the message.  The
-    key is unique per message, so this shuffle is never skewed; callers
-    project away bulky columns first to keep it small.  On a stream the
-    deduplication keeps the seen keys in the state store.
+    Replayed copies are identical rows, so in a batch a plain ``distinct``
+    collapses them with a hash aggregate; the source coordinates make every
+    message's row unique, so this never merges two messages and never skews.
+    Callers project away bulky columns first to keep the shuffle small.  On a
+    stream only the key is kept in the state store, so later copies are
+    dropped whichever batch they arrive in.
     """
-    return df.dropDuplicates(["topic_partition", "topic_offset"])
+    if df.isStreaming:
+        return df.dropDuplicates(["topic_partition", "topic_offset"])
+    return df.distinct()
