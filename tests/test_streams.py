@@ -1,4 +1,5 @@
 import json
+from collections import Counter
 from datetime import datetime, timedelta
 
 from tests.conftest import log_frame
@@ -63,3 +64,33 @@ def test_refresh_cycle_is_idempotent(spark, scratch):
     assert first == second and sorted(lake.table("dim_time").collect()) == times
     assert {r.time_id for r in times} >= {r.time_id for r in first}
     assert 202603030007 in {r.time_id for r in times}
+
+
+def test_bounded_replay_state_still_drops_copies(spark, scratch):
+    from wattlake.streaming.medallion import start_bronze_stream
+
+    paths = MedallionPaths.under(f"{scratch}/input", scratch)
+    t0 = datetime(2026, 3, 1, 10, 0)
+    bodies = [reading("2026-03-01T10:05:00Z", 100.0), reading("2026-03-01T10:06:00Z", 100.0)]
+    deliver(spark, paths.telemetry_log, bodies, 0, t0)
+    start_bronze_stream(spark, paths, available_now=True,
+                        replay_horizon="7 days").awaitTermination()
+    deliver(spark, paths.telemetry_log, bodies[:1], 0, t0)  # a replayed copy
+    deliver(spark, paths.telemetry_log, [reading("2026-03-02T10:00:00Z", 5.0)], 2,
+            t0 + timedelta(days=1))
+    start_bronze_stream(spark, paths, available_now=True,
+                        replay_horizon="7 days").awaitTermination()
+    assert spark.read.parquet(paths.bronze).count() == 3
+
+
+def test_backfill_rerun_leaves_bronze_unchanged(spark, data_root):
+    import os
+
+    from wattlake.plans.queries import AS_OF as QUERY_AS_OF, backfill_bronze
+    from wattlake.session import fresh_folder
+
+    lake = Lakehouse(spark, fresh_folder(spark, "backfill-test"),
+                     os.path.join(data_root, "sf0.001"), QUERY_AS_OF)
+    first = backfill_bronze(lake).collect()
+    again = backfill_bronze(lake).collect()
+    assert len(again) == len(first) and Counter(map(repr, again)) == Counter(map(repr, first))

@@ -95,6 +95,23 @@ def site_daily_energy_all_sites(fact_energy: DataFrame, dim_time: DataFrame) ->
             .orderBy(F.asc_nulls_last("site_id"), F.asc("date")))
 
 
+def site_hourly_load_profile(fact_energy: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """The daily load shape of every site: for each hour of the day, the mean
+    of the site's hourly energy totals over the days that hour has rows.
+
+    Totals are first summed per site and clock hour (a few thousand rows per
+    site and year), then averaged per hour of day.
+    """
+    hourly = (fact_energy.select("time_id", "site_id", "energy_kwh")
+              .join(dim_time.select("time_id", "date", "hour"), "time_id")
+              .groupBy("site_id", "date", "hour")
+              .agg(F.sum("energy_kwh").cast(TOTAL).alias("total")))
+    mean = F.try_divide(F.sum("total").cast("double"), F.count("total").cast("double"))
+    return (hourly.groupBy("site_id", "hour")
+            .agg(mean.alias("avg_hourly_energy"), F.count(F.lit(1)).alias("days"))
+            .orderBy(F.asc_nulls_last("site_id"), F.asc("hour")))
+
+
 def site_total_energy(fact_energy: DataFrame, site_id: str) -> DataFrame:
     """All-time energy of one site: one row, null when it has none."""
     return (entity_filter(fact_energy, "site_id", site_id)

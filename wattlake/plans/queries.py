@@ -53,14 +53,18 @@ def _scratch(spark: SparkSession, data_dir: str, job: str) -> Lakehouse:
 
 # ------------------------------------------------------------- pipeline jobs
 
-def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch-load the whole telemetry log into bronze; a rerun replaces it."""
-    lake = _scratch(spark, data_dir, "bronze-backfill")
-    for _ in range(2):
-        lake.write("bronze", bronze_ops.bronze_rows(lake.raw("telemetry_log")))
+def backfill_bronze(lake: Lakehouse) -> DataFrame:
+    """Replace the bronze table with the whole telemetry log, decoded exactly
+    as the bronze stream decodes it; running it again gives the same table."""
+    lake.write("bronze", bronze_ops.bronze_rows(lake.raw("telemetry_log")))
     return bronze_ops.bronze_view(lake.table("bronze"))
 
 
+def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch-load the whole telemetry log into bronze."""
+    return backfill_bronze(_scratch(spark, data_dir, "bronze-backfill"))
+
+
 def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telemetry messages bronze marks invalid, with why."""
     pin_utc(spark)
@@ -274,6 +278,11 @@ def site_latest_readings_fan_out(spark, data_dir):
                                                 SITE_ID, 10)
 
 
+def site_hourly_load_profile(spark, data_dir):
+    s = _star(spark, data_dir)
+    return reports.site_hourly_load_profile(s["fact_energy"], s["dim_time"])
+
+
 def site_energy_overview(spark, data_dir):
     s = _star(spark, data_dir)
     return reports.site_energy_overview(s["fact_energy"], s["fact_event"])

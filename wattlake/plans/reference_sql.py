@@ -306,6 +306,14 @@ SITE_ACTIVE_ASSETS_EXACT_SQL = _q(STAR_CTES, """
 SELECT site_id, CAST(count(DISTINCT asset_id) AS BIGINT) AS approx_active_assets
 FROM fact_energy WHERE site_id IS NOT NULL GROUP BY site_id""")
 
+SITE_HOURLY_LOAD_PROFILE_SQL = _q(STAR_CTES, """
+, clock_hours AS (
+  SELECT f.site_id, d.date, d.hour, CAST(sum(f.energy_kwh) AS DECIMAL(20,2)) AS total
+  FROM fact_energy f JOIN dim_time d USING (time_id) GROUP BY ALL)
+SELECT site_id, hour, CAST(sum(total) AS DOUBLE) / NULLIF(count(total), 0) AS avg_hourly_energy,
+  CAST(count(*) AS BIGINT) AS days
+FROM clock_hours GROUP BY ALL ORDER BY site_id NULLS LAST, hour""")
+
 QUALITY_SQL = _q(BRONZE_CTES, """
 , counts AS (
   SELECT CAST(count(*) AS BIGINT) AS n,
@@ -421,6 +429,7 @@ ORACLES: dict[str, str] = {
     "site_event_distribution": SITE_EVENT_DISTRIBUTION_SQL,
     "site_event_distribution_all_sites": SITE_EVENT_DISTRIBUTION_ALL_SITES_SQL,
     "site_energy_overview": SITE_ENERGY_OVERVIEW_SQL,
+    "site_hourly_load_profile": SITE_HOURLY_LOAD_PROFILE_SQL,
     "telemetry_quality_check": QUALITY_SQL,
     "streaming_quality_counts": QUALITY_SQL,
     "hierarchy_edges": HIERARCHY_EDGES_SQL,

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wattlake.operators.bronze import bronze_rows
+from wattlake.operators.bronze import bronze_rows, decode_telemetry, flag_validity
 from wattlake.operators.silver import silver_rows
 from wattlake.plans.lakehouse import BRONZE_SCHEMA
+from wattlake.schemas import BRONZE_COLUMNS, SOURCE_COLUMNS
 from wattlake.sources.logs import stream_topic_log
 from wattlake.sources.tables import append_stream, stream_table
 
@@ -48,10 +49,26 @@ class MedallionPaths:
 def start_bronze_stream(spark: SparkSession, paths: MedallionPaths,
                         trigger: str = BRONZE_TRIGGER, available_now: bool = False,
                         max_files_per_trigger: int | None = None,
-                        query_name: str | None = None) -> StreamingQuery:
+                        query_name: str | None = None,
+                        replay_horizon: str | None = None) -> StreamingQuery:
+    """Start the bronze stream.
+
+    By default every message key ever seen stays in the state store, so a
+    replayed record is dropped however late it comes.  ``replay_horizon``
+    (e.g. ``"7 days"``, the broker's retention) bounds that state with a
+    watermark on arrival time: replayed copies carry their original arrival
+    time, so a copy older than the horizon is dropped as late, and keys older
+    than the horizon leave the state.
+    """
     query_name = query_name or paths.query_name("bronze")
     log = stream_topic_log(spark, paths.telemetry_log, max_files_per_trigger)
-    return append_stream(bronze_rows(log), paths.bronze, f"{paths.checkpoints}/bronze",
+    if replay_horizon:
+        decoded = flag_validity(decode_telemetry(log.withWatermark("arrival_ts", replay_horizon)))
+        rows = (decoded.dropDuplicatesWithinWatermark(["topic_partition", "topic_offset"])
+                .select(*SOURCE_COLUMNS, *BRONZE_COLUMNS))
+    else:
+        rows = bronze_rows(log)
+    return append_stream(rows, paths.bronze, f"{paths.checkpoints}/bronze",
                          trigger=trigger, available_now=available_now, query_name=query_name)
 
 
