@@ -15,6 +15,7 @@ JSON, and lets a failed job restart from the last written layer.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -129,28 +130,48 @@ def build_gold(lake: Lakehouse) -> DataFrame:
     return lake.write("gold/hourly_energy", gold_ops.hourly_energy(silver, lake.as_of))
 
 
-def build_star(lake: Lakehouse) -> dict[str, DataFrame]:
+def build_registers_and_events(lake: Lakehouse) -> None:
+    """The tables that do not depend on telemetry: three dimensions and
+    fact_event."""
     placements = lake.raw("placements")
     lake.write("dim_site", wh.dim_site(placements, lake.raw("sites"), lake.as_of))
     lake.write("dim_building", wh.dim_building(placements, lake.as_of))
     lake.write("dim_asset", wh.dim_asset(lake.raw("metadata_log"), placements, lake.as_of))
+    lake.write("fact_event", wh.fact_event(lake.raw("event_log")))
+
+
+def build_telemetry_facts(lake: Lakehouse) -> None:
+    """fact_telemetry, fact_energy and dim_time, once silver, gold and
+    fact_event are written."""
     fact_telemetry = lake.write("fact_telemetry", wh.fact_telemetry(lake.table("silver")))
     lake.write("fact_energy", wh.fact_energy(lake.table("gold/hourly_energy"), lake.as_of))
-    fact_event = lake.write("fact_event", wh.fact_event(lake.raw("event_log")))
     # Every timed silver reading is a fact_telemetry row with its minute key,
     # so the narrow key columns of the two facts give all observed minutes.
     times = (fact_telemetry.select(time_of_key().alias("t"))
-             .union(fact_event.select(time_of_key().alias("t"))))
+             .union(lake.table("fact_event").select(time_of_key().alias("t"))))
     lake.write("dim_time", wh.minute_rows(times))
+
+
+def build_star(lake: Lakehouse) -> dict[str, DataFrame]:
+    build_registers_and_events(lake)
+    build_telemetry_facts(lake)
     return lake.star()
 
 
 def build_lakehouse(spark: SparkSession, raw_dir: str, root: str,
                     as_of: datetime = DEFAULT_AS_OF) -> Lakehouse:
-    """Run the whole batch pipeline from ``raw_dir`` into ``root``."""
+    """Run the whole batch pipeline from ``raw_dir`` into ``root``.
+
+    The register and event tables do not depend on telemetry, so their jobs
+    are submitted from a second thread while the telemetry chain runs; Spark
+    schedules the two job streams side by side on the same executors.
+    """
     lake = Lakehouse(spark, root, raw_dir, as_of)
-    build_bronze(lake)
-    build_silver(lake)
-    build_gold(lake)
-    build_star(lake)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        side = pool.submit(build_registers_and_events, lake)
+        build_bronze(lake)
+        build_silver(lake)
+        build_gold(lake)
+        side.result()
+    build_telemetry_facts(lake)
     return lake
