@@ -48,6 +48,27 @@ def test_matches_reference_sql(spark, duck, name):
     assert got == want
 
 
+ODD_CHECKS = ["bronze_backfill", "bronze_rejects", "gold_batch", "fact_event_load",
+              "dim_asset_build", "dim_site_build", "dim_time_build", "top_assets_by_energy",
+              "site_energy_spikes", "silent_assets_by_site", "telemetry_quality_check",
+              "hierarchy_energy_rollup", "site_energy_overview"]
+
+
+@pytest.mark.parametrize("name", ODD_CHECKS)
+def test_odd_rows_match_reference_sql(spark, data_root, name):
+    """The small tables with nulls, repeated rows and repeated keys, when present."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables in the test data folder")
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    for table in RAW_TABLES:
+        con.sql(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+    want = Counter(tuple(_norm(x) for x in r) for r in con.sql(ORACLES[name]).fetchall())
+    got = Counter(tuple(_norm(x) for x in r) for r in JOBS[name](spark, folder).collect())
+    assert got == want
+
+
 def test_open_keys_are_unique_and_rest_matches(spark, duck):
     con, folder = duck
     energy = queries.fact_energy_load(spark, folder)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
+from wattlake.session import shared_folder
+
 LEVELS = [("site_id", "Site"), ("building_id", "Building"), ("asset_id", "Asset")]
 
 
@@ -67,6 +69,7 @@ def _closure(edges: DataFrame) -> DataFrame:
     up = edges.select(F.col("dst_label").alias("anc_label"), F.col("dst").alias("ancestor"),
                       F.col("src_label").alias("next_label"), F.col("src").alias("next"))
     keys = ["label", "id", "anc_label", "ancestor"]
+    shared_folder(edges.sparkSession)  # checkpoints go to the cluster's shared folder
     found = step.checkpoint()
     frontier = found
     while frontier.take(1):

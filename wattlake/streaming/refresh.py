@@ -24,6 +24,7 @@ from wattlake.operators import warehouse as wh
 from wattlake.plans.lakehouse import (
     COLUMNS, HOURLY_SCHEMA, SILVER_SCHEMA, Lakehouse, time_of_key,
 )
+from wattlake.session import shared_folder
 from wattlake.sources.tables import overwrite_table, read_table
 from wattlake.streaming.medallion import MedallionPaths, ensure_streams
 
@@ -45,6 +46,7 @@ def append_new_times(lake: Lakehouse, times: DataFrame) -> DataFrame:
     except Exception:
         overwrite_table(additions, path)
         return lake.table("dim_time")
+    shared_folder(lake.spark)  # checkpoints go to the cluster's shared folder
     missing = wh.merge_dim_time(existing, additions).checkpoint()
     missing.write.mode("append").parquet(path)
     return lake.table("dim_time")
