@@ -126,3 +126,20 @@ def test_approx_distinct_within_bound(spark, exact):
     fact = energy(spark, [("2026-03-01", "s1", f"a{i}", 1) for i in range(exact)])
     row = reports.site_active_assets_approx(fact).first()
     assert abs(row.approx_active_assets - exact) <= max(1, 0.05 * exact)
+
+
+def test_reporting_gaps_exact_with_a_hot_asset(spark):
+    t0 = datetime(2026, 3, 1, 0, 0, 0)
+    minutes = [0, 5, 10, 370, 371, 731, 1500, 1501]  # gaps of 360 (not > 6 h), 360, 769 minutes
+    rows = [(f"h{i}", None, None, None, "hot", None, None, None, None, None, None,
+             t0 + timedelta(minutes=m)) for i, m in enumerate(minutes)]
+    rows += [(f"h{i}x", None, None, None, "hot", None, None, None, None, None, None,
+              t0 + timedelta(minutes=m)) for i, m in enumerate(minutes)]  # repeated readings
+    rows += [("c1", None, None, None, "cold", None, None, None, None, None, None, t0),
+             ("c2", None, None, None, "cold", None, None, None, None, None, None,
+              t0 + timedelta(hours=6, microseconds=1)),
+             ("n1", None, None, None, None, None, None, None, None, None, None, t0)]
+    got = sorted((r.asset_id, r.gap_start, r.gap_end) for r in
+                 reports.asset_reporting_gaps(spark.createDataFrame(rows, TELEMETRY), 6).collect())
+    assert got == [("cold", t0, t0 + timedelta(hours=6, microseconds=1)),
+                   ("hot", t0 + timedelta(minutes=731), t0 + timedelta(minutes=1500))]

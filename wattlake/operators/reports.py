@@ -277,6 +277,38 @@ def building_hourly_utilization(fact_telemetry: DataFrame) -> DataFrame:
 LATEST_COLUMNS = ["asset_id", "temperature", "humidity", "power_consumption"]
 
 
+def asset_reporting_gaps(fact_telemetry: DataFrame, hours: int = 6) -> DataFrame:
+    """Gaps longer than ``hours`` between consecutive ingested readings of
+    each asset: asset_id, gap_start, gap_end and gap_hours.
+
+    A window over every reading of an asset would put a hot asset's readings
+    in one task.  Instead readings are bucketed into windows exactly ``hours``
+    wide: two readings in one bucket are less than ``hours`` apart, so every
+    longer gap runs from the last reading of a non-empty bucket to the first
+    reading of the asset's next non-empty bucket.  The job is therefore a
+    min/max aggregate per (asset, bucket), combined map-side, and a window
+    over at most one row per asset and bucket.  The result is exact.
+    """
+    from pyspark.sql import Window
+
+    width = hours * 3_600_000_000
+    buckets = (fact_telemetry.where(F.col("asset_id").isNotNull()
+                                    & F.col("ingestion_timestamp").isNotNull())
+               .groupBy("asset_id",
+                        F.floor(F.unix_micros("ingestion_timestamp") / width).alias("bucket"))
+               .agg(F.min("ingestion_timestamp").alias("first_ts"),
+                    F.max("ingestion_timestamp").alias("last_ts")))
+    by_asset = Window.partitionBy("asset_id").orderBy("bucket")
+    gaps = buckets.select(
+        "asset_id",
+        F.lag("last_ts").over(by_asset).alias("gap_start"),
+        F.col("first_ts").alias("gap_end"))
+    micros = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    return (gaps.where(micros > width)
+            .select("asset_id", "gap_start", "gap_end",
+                    (micros / 3_600_000_000).alias("gap_hours")))
+
+
 def site_latest_readings(fact_telemetry: DataFrame, fact_energy: DataFrame, site_id: str,
                          n: int = 10) -> DataFrame:
     """The n latest-ingested readings among the assets of one site."""

@@ -278,6 +278,10 @@ def site_latest_readings_fan_out(spark, data_dir):
                                                 SITE_ID, 10)
 
 
+def asset_reporting_gaps(spark, data_dir):
+    return reports.asset_reporting_gaps(_star(spark, data_dir)["fact_telemetry"], hours=6)
+
+
 def site_hourly_load_profile(spark, data_dir):
     s = _star(spark, data_dir)
     return reports.site_hourly_load_profile(s["fact_energy"], s["dim_time"])

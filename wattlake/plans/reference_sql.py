@@ -314,6 +314,16 @@ SELECT site_id, hour, CAST(sum(total) AS DOUBLE) / NULLIF(count(total), 0) AS av
   CAST(count(*) AS BIGINT) AS days
 FROM clock_hours GROUP BY ALL ORDER BY site_id NULLS LAST, hour""")
 
+ASSET_REPORTING_GAPS_SQL = _q(STAR_CTES, """
+, ordered AS (
+  SELECT asset_id, lag(ingestion_timestamp) OVER (PARTITION BY asset_id
+                                                   ORDER BY ingestion_timestamp) AS gap_start,
+    ingestion_timestamp AS gap_end
+  FROM fact_telemetry WHERE asset_id IS NOT NULL AND ingestion_timestamp IS NOT NULL)
+SELECT asset_id, gap_start, gap_end,
+  CAST(epoch_us(gap_end) - epoch_us(gap_start) AS DOUBLE) / 3600000000 AS gap_hours
+FROM ordered WHERE epoch_us(gap_end) - epoch_us(gap_start) > 6 * 3600000000""")
+
 QUALITY_SQL = _q(BRONZE_CTES, """
 , counts AS (
   SELECT CAST(count(*) AS BIGINT) AS n,
@@ -430,6 +440,7 @@ ORACLES: dict[str, str] = {
     "site_event_distribution_all_sites": SITE_EVENT_DISTRIBUTION_ALL_SITES_SQL,
     "site_energy_overview": SITE_ENERGY_OVERVIEW_SQL,
     "site_hourly_load_profile": SITE_HOURLY_LOAD_PROFILE_SQL,
+    "asset_reporting_gaps": ASSET_REPORTING_GAPS_SQL,
     "telemetry_quality_check": QUALITY_SQL,
     "streaming_quality_counts": QUALITY_SQL,
     "hierarchy_edges": HIERARCHY_EDGES_SQL,
