@@ -143,3 +143,26 @@ def test_reporting_gaps_exact_with_a_hot_asset(spark):
                  reports.asset_reporting_gaps(spark.createDataFrame(rows, TELEMETRY), 6).collect())
     assert got == [("cold", t0, t0 + timedelta(hours=6, microseconds=1)),
                    ("hot", t0 + timedelta(minutes=731), t0 + timedelta(minutes=1500))]
+
+
+def test_fault_reading_context_as_of(spark):
+    t0 = datetime(2026, 3, 1, 0, 0, 0)
+
+    def tel(i, asset, seconds, temp):
+        return (f"r{i}", None, None, None, asset, Decimal(temp), None, None, None, None, None,
+                t0 + timedelta(seconds=seconds))
+
+    readings = spark.createDataFrame(
+        [tel(1, "a", 10, 1), tel(2, "a", 50, 2), tel(3, "a", 70, 3), tel(4, "a", 400, 4),
+         tel(5, "b", 100, 9)], TELEMETRY)
+
+    def ev(i, asset, seconds, kind="Fault"):
+        return (f"e{i}", None, asset, kind, "High", "", t0 + timedelta(seconds=seconds))
+
+    events = spark.createDataFrame(
+        [ev(1, "a", 5), ev(2, "a", 50), ev(3, "a", 65), ev(4, "a", 300), ev(5, "a", 401),
+         ev(6, "b", 30), ev(7, "a", 60, "Alarm"), ev(8, None, 60)], EVENT)
+    got = {r.event_id: r.temperature for r in
+           reports.fault_reading_context(events, readings).collect()}
+    assert got == {"e1": None, "e2": Decimal(2), "e3": Decimal(2), "e4": Decimal(3),
+                   "e5": Decimal(4), "e6": None}

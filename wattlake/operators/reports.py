@@ -309,6 +309,62 @@ def asset_reporting_gaps(fact_telemetry: DataFrame, hours: int = 6) -> DataFrame
                     (micros / 3_600_000_000).alias("gap_hours")))
 
 
+CONTEXT_COLUMNS = ["temperature", "humidity", "vibration", "power_consumption",
+                   "operating_mode"]
+
+
+def fault_reading_context(fact_event: DataFrame, fact_telemetry: DataFrame,
+                          bucket_minutes: int = 1) -> DataFrame:
+    """Each Fault event with its asset's latest reading ingested at or before
+    the event was ingested (an as-of join on ingestion time; null reading
+    columns when the asset had none yet).
+
+    Time is cut into buckets of ``bucket_minutes``.  Inside a bucket, events
+    and readings of one asset are merged in time order and each event takes
+    the last reading before it (a window over one asset-bucket, so a hot
+    asset is spread over many small partitions).  An event with no earlier
+    reading in its own bucket takes the last reading of the asset's nearest
+    earlier bucket, carried forward over a timeline with one row per
+    asset-bucket.  No pairs of events and readings are ever formed.
+    """
+    from pyspark.sql import Window
+
+    width = bucket_minutes * 60_000_000
+    bucket = F.floor(F.unix_micros("ts") / width)
+    reading = F.struct(F.col("ingestion_timestamp").alias("reading_ingested"),
+                       *CONTEXT_COLUMNS)
+    readings = (fact_telemetry.where(F.col("asset_id").isNotNull()
+                                     & F.col("ingestion_timestamp").isNotNull())
+                .select("asset_id", F.col("ingestion_timestamp").alias("ts"),
+                        reading.alias("reading"))
+                .withColumn("bucket", bucket))
+    events = (fact_event.where((F.col("event_type") == "Fault") & F.col("asset_id").isNotNull())
+              .select("event_id", "asset_id", F.col("ingestion_timestamp").alias("ts"))
+              .withColumn("bucket", bucket))
+    merged = (readings.select("asset_id", "bucket", "ts", F.lit(0).alias("kind"), "reading",
+                              F.lit(None).cast("string").alias("event_id"))
+              .unionByName(events.select("asset_id", "bucket", "ts", F.lit(1).alias("kind"),
+                                         F.lit(None).cast(readings.schema["reading"].dataType)
+                                         .alias("reading"), "event_id")))
+    in_bucket = Window.partitionBy("asset_id", "bucket").orderBy("ts", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    matched = (merged.withColumn("prior", F.last("reading", ignorenulls=True).over(in_bucket))
+               .where(F.col("kind") == 1))
+    last_in_bucket = readings.groupBy("asset_id", "bucket").agg(
+        F.max_by("reading", "ts").alias("last"))
+    timeline = last_in_bucket.join(events.select("asset_id", "bucket").distinct(),
+                                   ["asset_id", "bucket"], "full")
+    earlier = Window.partitionBy("asset_id").orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carried = timeline.select("asset_id", "bucket",
+                              F.last("last", ignorenulls=True).over(earlier).alias("before"))
+    joined = matched.join(carried, ["asset_id", "bucket"], "left")
+    best = F.coalesce("prior", "before")
+    return joined.select("event_id", "asset_id", F.col("ts").alias("event_ingested"),
+                         *[best.getField(c).alias(c) for c in ["reading_ingested",
+                                                               *CONTEXT_COLUMNS]])
+
+
 def site_latest_readings(fact_telemetry: DataFrame, fact_energy: DataFrame, site_id: str,
                          n: int = 10) -> DataFrame:
     """The n latest-ingested readings among the assets of one site."""

@@ -282,6 +282,11 @@ def asset_reporting_gaps(spark, data_dir):
     return reports.asset_reporting_gaps(_star(spark, data_dir)["fact_telemetry"], hours=6)
 
 
+def fault_reading_context(spark, data_dir):
+    s = _star(spark, data_dir)
+    return reports.fault_reading_context(s["fact_event"], s["fact_telemetry"])
+
+
 def site_hourly_load_profile(spark, data_dir):
     s = _star(spark, data_dir)
     return reports.site_hourly_load_profile(s["fact_energy"], s["dim_time"])

@@ -324,6 +324,14 @@ SELECT asset_id, gap_start, gap_end,
   CAST(epoch_us(gap_end) - epoch_us(gap_start) AS DOUBLE) / 3600000000 AS gap_hours
 FROM ordered WHERE epoch_us(gap_end) - epoch_us(gap_start) > 6 * 3600000000""")
 
+FAULT_READING_CONTEXT_SQL = _q(STAR_CTES, """
+, faults AS (SELECT * FROM fact_event WHERE event_type = 'Fault' AND asset_id IS NOT NULL)
+SELECT e.event_id, e.asset_id, e.ingestion_timestamp AS event_ingested,
+  r.ingestion_timestamp AS reading_ingested, r.temperature, r.humidity, r.vibration,
+  r.power_consumption, r.operating_mode
+FROM faults e ASOF LEFT JOIN fact_telemetry r
+  ON e.asset_id = r.asset_id AND e.ingestion_timestamp >= r.ingestion_timestamp""")
+
 QUALITY_SQL = _q(BRONZE_CTES, """
 , counts AS (
   SELECT CAST(count(*) AS BIGINT) AS n,
@@ -441,6 +449,7 @@ ORACLES: dict[str, str] = {
     "site_energy_overview": SITE_ENERGY_OVERVIEW_SQL,
     "site_hourly_load_profile": SITE_HOURLY_LOAD_PROFILE_SQL,
     "asset_reporting_gaps": ASSET_REPORTING_GAPS_SQL,
+    "fault_reading_context": FAULT_READING_CONTEXT_SQL,
     "telemetry_quality_check": QUALITY_SQL,
     "streaming_quality_counts": QUALITY_SQL,
     "hierarchy_edges": HIERARCHY_EDGES_SQL,
