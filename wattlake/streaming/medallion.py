@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.operators.bronze import bronze_rows, decode_telemetry, flag_validity
@@ -50,9 +50,13 @@ def start_bronze_stream(spark: SparkSession, paths: MedallionPaths,
                         trigger: str = BRONZE_TRIGGER, available_now: bool = False,
                         max_files_per_trigger: int | None = None,
                         query_name: str | None = None,
-                        replay_horizon: str | None = None) -> StreamingQuery:
+                        replay_horizon: str | None = None,
+                        source: DataFrame | None = None) -> StreamingQuery:
     """Start the bronze stream.
 
+    The stream reads the stored log at ``paths.telemetry_log`` unless
+    ``source`` gives another streaming log, such as ``kafka_topic_stream``.
+
     By default every message key ever seen stays in the state store, so a
     replayed record is dropped however late it comes.  ``replay_horizon``
     (e.g. ``"7 days"``, the broker's retention) bounds that state with a
@@ -61,7 +65,8 @@ def start_bronze_stream(spark: SparkSession, paths: MedallionPaths,
     than the horizon leave the state.
     """
     query_name = query_name or paths.query_name("bronze")
-    log = stream_topic_log(spark, paths.telemetry_log, max_files_per_trigger)
+    log = source if source is not None else stream_topic_log(
+        spark, paths.telemetry_log, max_files_per_trigger)
     if replay_horizon:
         decoded = flag_validity(decode_telemetry(log.withWatermark("arrival_ts", replay_horizon)))
         rows = (decoded.dropDuplicatesWithinWatermark(["topic_partition", "topic_offset"])
