@@ -14,7 +14,7 @@ from wattlake.plans.reference_sql import ORACLES
 
 RAW_TABLES = ["telemetry_log", "event_log", "metadata_log", "placements", "sites"]
 JOBS = {name: getattr(queries, name, None) or getattr(streams, name, None) for name in ORACLES}
-JOBS["constraint_audit"] = None
+JOBS["constraint_audit"] = queries.constraint_audit_report
 JOBS = {k: v for k, v in JOBS.items() if v is not None}
 
 
@@ -80,3 +80,15 @@ def test_open_keys_are_unique_and_rest_matches(spark, duck):
     assert Counter(map(tuple, got)) == Counter(map(tuple, want))
     telemetry = queries.fact_telemetry_load(spark, folder)
     assert telemetry.select("telemetry_id").distinct().count() == telemetry.count()
+
+
+def test_approximate_active_assets_within_bound(spark, duck):
+    from wattlake.plans.reference_sql import SITE_ACTIVE_ASSETS_EXACT_SQL
+
+    con, folder = duck
+    exact = dict(con.sql(SITE_ACTIVE_ASSETS_EXACT_SQL).fetchall())
+    approx = {r.site_id: r.approx_active_assets
+              for r in queries.site_active_assets_approx(spark, folder).collect()}
+    assert set(approx) == set(exact)
+    for site, n in exact.items():
+        assert abs(approx[site] - n) <= max(1, 0.05 * n)

@@ -364,6 +364,55 @@ SELECT rule, "column", n AS element_count, CAST(m AS BIGINT) AS missing_count,
   (SELECT bool_and(u = 0) FROM rules) AS suite_success
 FROM rules""")
 
+CONSTRAINT_AUDIT_SQL = _q(STAR_CTES, """
+, fact_telemetry_keyed AS (
+  SELECT topic_partition || '-' || topic_offset AS telemetry_id, * FROM fact_telemetry),
+fact_energy_keyed AS (
+  SELECT concat_ws('|', time_id, site_id, building_id, asset_id) AS energy_id, * FROM fact_energy),
+checks AS (
+  SELECT 'dim_site' AS table_name, 'primary_key' AS constraint_name,
+         count(*) - count(DISTINCT site_id) AS violations FROM dim_site
+  UNION ALL SELECT 'dim_building', 'primary_key', count(*) - count(DISTINCT building_id) FROM dim_building
+  UNION ALL SELECT 'dim_asset', 'primary_key', count(*) - count(DISTINCT asset_id) FROM dim_asset
+  UNION ALL SELECT 'dim_time', 'primary_key', count(*) - count(DISTINCT time_id) FROM dim_time
+  UNION ALL SELECT 'fact_telemetry', 'primary_key', count(*) - count(DISTINCT telemetry_id)
+    FROM fact_telemetry_keyed
+  UNION ALL SELECT 'fact_energy', 'primary_key', count(*) - count(DISTINCT energy_id)
+    FROM fact_energy_keyed
+  UNION ALL SELECT 'fact_event', 'primary_key', count(*) - count(DISTINCT event_id) FROM fact_event
+  UNION ALL SELECT 'dim_time', 'unique_date_hour_minute',
+    count(*) - count(DISTINCT (date, hour, minute)) FROM dim_time
+  UNION ALL SELECT 'dim_time', 'not_null_date', count(*) FILTER (WHERE date IS NULL) FROM dim_time
+  UNION ALL SELECT 'dim_time', 'not_null_hour', count(*) FILTER (WHERE hour IS NULL) FROM dim_time
+  UNION ALL SELECT 'dim_building', 'fk_site_id', count(*) FROM dim_building c
+    WHERE site_id IS NOT NULL AND site_id NOT IN (SELECT site_id FROM dim_site WHERE site_id IS NOT NULL)
+  UNION ALL SELECT 'dim_asset', 'fk_building_id', count(*) FROM dim_asset
+    WHERE building_id IS NOT NULL
+      AND building_id NOT IN (SELECT building_id FROM dim_building WHERE building_id IS NOT NULL)
+  UNION ALL SELECT 'fact_telemetry', 'fk_time_id', count(*) FROM fact_telemetry
+    WHERE time_id IS NOT NULL AND time_id NOT IN (SELECT time_id FROM dim_time)
+  UNION ALL SELECT 'fact_telemetry', 'fk_site_id', count(*) FROM fact_telemetry
+    WHERE site_id IS NOT NULL AND site_id NOT IN (SELECT site_id FROM dim_site WHERE site_id IS NOT NULL)
+  UNION ALL SELECT 'fact_telemetry', 'fk_building_id', count(*) FROM fact_telemetry
+    WHERE building_id IS NOT NULL
+      AND building_id NOT IN (SELECT building_id FROM dim_building WHERE building_id IS NOT NULL)
+  UNION ALL SELECT 'fact_telemetry', 'fk_asset_id', count(*) FROM fact_telemetry
+    WHERE asset_id IS NOT NULL AND asset_id NOT IN (SELECT asset_id FROM dim_asset WHERE asset_id IS NOT NULL)
+  UNION ALL SELECT 'fact_energy', 'fk_time_id', count(*) FROM fact_energy
+    WHERE time_id IS NOT NULL AND time_id NOT IN (SELECT time_id FROM dim_time)
+  UNION ALL SELECT 'fact_energy', 'fk_site_id', count(*) FROM fact_energy
+    WHERE site_id IS NOT NULL AND site_id NOT IN (SELECT site_id FROM dim_site WHERE site_id IS NOT NULL)
+  UNION ALL SELECT 'fact_energy', 'fk_building_id', count(*) FROM fact_energy
+    WHERE building_id IS NOT NULL
+      AND building_id NOT IN (SELECT building_id FROM dim_building WHERE building_id IS NOT NULL)
+  UNION ALL SELECT 'fact_energy', 'fk_asset_id', count(*) FROM fact_energy
+    WHERE asset_id IS NOT NULL AND asset_id NOT IN (SELECT asset_id FROM dim_asset WHERE asset_id IS NOT NULL)
+  UNION ALL SELECT 'fact_event', 'fk_time_id', count(*) FROM fact_event
+    WHERE time_id IS NOT NULL AND time_id NOT IN (SELECT time_id FROM dim_time)
+  UNION ALL SELECT 'fact_event', 'fk_asset_id', count(*) FROM fact_event
+    WHERE asset_id IS NOT NULL AND asset_id NOT IN (SELECT asset_id FROM dim_asset WHERE asset_id IS NOT NULL))
+SELECT table_name, constraint_name, CAST(violations AS BIGINT) AS violations FROM checks""")
+
 HIERARCHY_EDGES_SQL = """
 SELECT DISTINCT site_id AS src, building_id AS dst, 'CONTAINS' AS relationship FROM placements
 WHERE site_id IS NOT NULL AND building_id IS NOT NULL
@@ -452,6 +501,7 @@ ORACLES: dict[str, str] = {
     "fault_reading_context": FAULT_READING_CONTEXT_SQL,
     "telemetry_quality_check": QUALITY_SQL,
     "streaming_quality_counts": QUALITY_SQL,
+    "constraint_audit": CONSTRAINT_AUDIT_SQL,
     "hierarchy_edges": HIERARCHY_EDGES_SQL,
     "hierarchy_import": HIERARCHY_VERTICES_SQL,
     "hierarchy_ancestors": HIERARCHY_ANCESTORS_SQL,
