@@ -9,6 +9,7 @@ aggregate or an anti join on one or two columns, so scans read only those.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -43,7 +44,7 @@ def _row(table: str, constraint: str, violations) -> DataFrame:
                              F.col("violations").cast("bigint").alias("violations"))
 
 
-def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
+def constraint_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (table_name, constraint_name) with its violation count."""
     rows = []
     for table, key in PRIMARY_KEYS:

@@ -15,8 +15,10 @@ JSON, and lets a failed job restart from the last written layer.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,16 +84,37 @@ STAR_TABLES = ["dim_site", "dim_building", "dim_asset", "dim_time", "fact_teleme
 
 @dataclass
 class Lakehouse:
-    """Stored tables under one root folder."""
+    """Stored tables under one root folder.
+
+    With ``on_demand`` a table that has not been written yet is built, with
+    the tables it depends on, the first time it is read (see ``BUILD_STEPS``);
+    otherwise tables are only what jobs wrote.
+    """
 
     spark: SparkSession
     root: str
     raw_dir: str
     as_of: datetime = DEFAULT_AS_OF
+    on_demand: bool = False
+    _built: set = field(default_factory=set, repr=False)
+    _lock: threading.RLock = field(default_factory=threading.RLock, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def ensure(self, name: str) -> None:
+        """Build ``name`` (and what it reads) unless it is already written."""
+        if not self.on_demand or name in self._built or name not in BUILD_STEPS:
+            return
+        with self._lock:
+            if name in self._built:
+                return
+            needs, build = BUILD_STEPS[name]
+            for dependency in needs:
+                self.ensure(dependency)
+            overwrite_table(build(self), self.path(name), partition_by=PARTITIONS.get(name))
+            self._built.add(name)
+
     def raw(self, name: str) -> DataFrame:
         """A raw input table (topic log or register)."""
         if name.endswith("_log"):
@@ -99,15 +122,36 @@ class Lakehouse:
         return self.spark.read.parquet(table_path(self.raw_dir, name))
 
     def table(self, name: str) -> DataFrame:
+        self.ensure(name)
         return read_table(self.spark, self.path(name), schema=SCHEMAS.get(name),
                           columns=COLUMNS.get(name))
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         overwrite_table(df, self.path(name), partition_by=PARTITIONS.get(name))
+        self._built.add(name)
         return self.table(name)
 
-    def star(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in STAR_TABLES}
+    def star(self) -> "StarTables":
+        return StarTables(self)
+
+
+class StarTables(Mapping):
+    """The seven star-schema tables of a lakehouse, each read (and, on
+    demand, built) only when a report asks for it."""
+
+    def __init__(self, lake: Lakehouse):
+        self._lake = lake
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in STAR_TABLES:
+            raise KeyError(name)
+        return self._lake.table(name)
+
+    def __iter__(self):
+        return iter(STAR_TABLES)
+
+    def __len__(self) -> int:
+        return len(STAR_TABLES)
 
 
 def time_of_key(time_id: str = "time_id"):
@@ -115,6 +159,37 @@ def time_of_key(time_id: str = "time_id"):
     return F.to_timestamp(F.col(time_id).cast("string"), "yyyyMMddHHmm")
 
 
+def _dim_time_of_facts(lake: Lakehouse) -> DataFrame:
+    # Every timed silver reading is a fact_telemetry row with its minute key,
+    # so the narrow key columns of the two facts give all observed minutes.
+    times = (lake.table("fact_telemetry").select(time_of_key().alias("t"))
+             .union(lake.table("fact_event").select(time_of_key().alias("t"))))
+    return wh.minute_rows(times)
+
+
+# What each stored table reads and how it is computed.
+BUILD_STEPS = {
+    "bronze": ((), lambda lake: bronze_ops.bronze_rows(lake.raw("telemetry_log"))),
+    "silver": (("bronze",), lambda lake: silver_ops.silver_rows(lake.table("bronze"))),
+    "gold/hourly_energy": (("silver",), lambda lake: gold_ops.hourly_energy(
+        lake.table("silver"), lake.as_of)),
+    "gold/daily_utilization": (("silver",), lambda lake: gold_ops.daily_utilization(
+        lake.table("silver"), lake.as_of)),
+    "gold/avg_environment": (("silver",), lambda lake: gold_ops.avg_environment(
+        lake.table("silver"), lake.as_of)),
+    "dim_site": ((), lambda lake: wh.dim_site(lake.raw("placements"), lake.raw("sites"),
+                                              lake.as_of)),
+    "dim_building": ((), lambda lake: wh.dim_building(lake.raw("placements"), lake.as_of)),
+    "dim_asset": ((), lambda lake: wh.dim_asset(lake.raw("metadata_log"),
+                                                lake.raw("placements"), lake.as_of)),
+    "fact_event": ((), lambda lake: wh.fact_event(lake.raw("event_log"))),
+    "fact_telemetry": (("silver",), lambda lake: wh.fact_telemetry(lake.table("silver"))),
+    "fact_energy": (("gold/hourly_energy",), lambda lake: wh.fact_energy(
+        lake.table("gold/hourly_energy"), lake.as_of)),
+    "dim_time": (("fact_telemetry", "fact_event"), _dim_time_of_facts),
+}
+
+
 def build_bronze(lake: Lakehouse) -> DataFrame:
     return lake.write("bronze", bronze_ops.bronze_rows(lake.raw("telemetry_log")))
 
@@ -143,16 +218,12 @@ def build_registers_and_events(lake: Lakehouse) -> None:
 def build_telemetry_facts(lake: Lakehouse) -> None:
     """fact_telemetry, fact_energy and dim_time, once silver, gold and
     fact_event are written."""
-    fact_telemetry = lake.write("fact_telemetry", wh.fact_telemetry(lake.table("silver")))
+    lake.write("fact_telemetry", wh.fact_telemetry(lake.table("silver")))
     lake.write("fact_energy", wh.fact_energy(lake.table("gold/hourly_energy"), lake.as_of))
-    # Every timed silver reading is a fact_telemetry row with its minute key,
-    # so the narrow key columns of the two facts give all observed minutes.
-    times = (fact_telemetry.select(time_of_key().alias("t"))
-             .union(lake.table("fact_event").select(time_of_key().alias("t"))))
-    lake.write("dim_time", wh.minute_rows(times))
+    lake.write("dim_time", _dim_time_of_facts(lake))
 
 
-def build_star(lake: Lakehouse) -> dict[str, DataFrame]:
+def build_star(lake: Lakehouse) -> StarTables:
     build_registers_and_events(lake)
     build_telemetry_facts(lake)
     return lake.star()

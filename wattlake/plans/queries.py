@@ -31,15 +31,24 @@ _lakes: dict[str, Lakehouse] = {}
 _lakes_lock = threading.Lock()
 
 
-def lakehouse_for(spark: SparkSession, data_dir: str) -> Lakehouse:
-    """The lakehouse built from ``data_dir`` in this process, built on first use."""
+def lakehouse_for(spark: SparkSession, data_dir: str, build_all: bool = False) -> Lakehouse:
+    """The lakehouse of ``data_dir`` in this process.
+
+    Each table is built the first time a job reads it, together with the
+    tables it depends on, and reused afterwards; ``build_all`` runs the whole
+    pipeline at once.
+    """
     pin_utc(spark)
     key = data_dir.rstrip("/")
     with _lakes_lock:
         lake = _lakes.get(key)
         if lake is None:
             root = fresh_folder(spark, "lakehouse")
-            lake = build_lakehouse(spark, key, root, AS_OF)
+            if build_all:
+                lake = build_lakehouse(spark, key, root, AS_OF)
+                lake.on_demand = True
+            else:
+                lake = Lakehouse(spark, root, key, AS_OF, on_demand=True)
             _lakes[key] = lake
         lake.spark = spark
         return lake
@@ -174,7 +183,7 @@ def constraint_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- reports
 
-def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _star(spark: SparkSession, data_dir: str):
     return lakehouse_for(spark, data_dir).star()
 
 
