@@ -73,6 +73,11 @@ HOURLY_SCHEMA = T.StructType([
 
 # Tables partitioned by event date, so late data rewrites only its dates.
 PARTITIONS = {"silver": ["date"], "gold/hourly_energy": ["date"]}
+# Columns each file of a fact is sorted by, so lookups by asset or site
+# read only the row groups that hold it.
+SORTED_BY = {"fact_telemetry": ["asset_id", "ingestion_timestamp"],
+             "fact_energy": ["site_id", "time_id"],
+             "fact_event": ["asset_id", "ingestion_timestamp"]}
 SCHEMAS = {"bronze": BRONZE_SCHEMA, "silver": SILVER_SCHEMA,
            "gold/hourly_energy": HOURLY_SCHEMA}
 COLUMNS = {"silver": SOURCE_COLUMNS + SILVER_COLUMNS,
@@ -112,7 +117,8 @@ class Lakehouse:
             needs, build = BUILD_STEPS[name]
             for dependency in needs:
                 self.ensure(dependency)
-            overwrite_table(build(self), self.path(name), partition_by=PARTITIONS.get(name))
+            overwrite_table(build(self), self.path(name), partition_by=PARTITIONS.get(name),
+                            sort_within=SORTED_BY.get(name))
             self._built.add(name)
 
     def raw(self, name: str) -> DataFrame:
@@ -127,7 +133,8 @@ class Lakehouse:
                           columns=COLUMNS.get(name))
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        overwrite_table(df, self.path(name), partition_by=PARTITIONS.get(name))
+        overwrite_table(df, self.path(name), partition_by=PARTITIONS.get(name),
+                        sort_within=SORTED_BY.get(name))
         self._built.add(name)
         return self.table(name)
 

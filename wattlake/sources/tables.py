@@ -31,13 +31,23 @@ def stream_table(spark: SparkSession, path: str, schema: StructType,
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                    fmt: str = "parquet", dynamic: bool = False) -> None:
-    """Replace a table (or, with ``dynamic``, only the partitions written)."""
+                    fmt: str = "parquet", dynamic: bool = False,
+                    sort_within: list[str] | None = None) -> None:
+    """Replace a table (or, with ``dynamic``, only the partitions written).
+
+    ``sort_within`` sorts each output file by those columns (a local sort,
+    no shuffle), so parquet row-group statistics let equality and range
+    filters on them skip most of the file.
+    """
+    if sort_within:
+        df = df.sortWithinPartitions(*sort_within)
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         # Rebalance lets adaptive execution size output files per partition
         # value instead of writing one small file per task and value.
         df = df.hint("rebalance", *partition_by)
+        if sort_within:
+            df = df.sortWithinPartitions(*partition_by, *sort_within)
         writer = df.write.format(fmt).mode("overwrite").partitionBy(*partition_by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
