@@ -94,3 +94,18 @@ def test_backfill_rerun_leaves_bronze_unchanged(spark, data_root):
     first = backfill_bronze(lake).collect()
     again = backfill_bronze(lake).collect()
     assert len(again) == len(first) and Counter(map(repr, again)) == Counter(map(repr, first))
+
+
+def test_refresh_waits_for_a_running_stream_without_stopping_it(spark, scratch):
+    from wattlake.streaming.medallion import running, start_bronze_stream, stop_streams
+
+    paths = MedallionPaths.under(f"{scratch}/input", scratch)
+    deliver(spark, paths.telemetry_log, [reading("2026-03-01T10:05:00Z", 100.0)], 0,
+            datetime(2026, 3, 1, 10, 0))
+    live = start_bronze_stream(spark, paths, trigger="1 second")
+    try:
+        ensure_streams(spark, paths, available_now=True)
+        assert running(spark, paths.query_name("bronze")).id == live.id and live.isActive
+        assert spark.read.parquet(paths.silver).count() == 1
+    finally:
+        stop_streams(spark, paths)

@@ -99,26 +99,22 @@ def ensure_streams(spark: SparkSession, paths: MedallionPaths, available_now: bo
                    ) -> list[StreamingQuery]:
     """Start the bronze and silver streams unless they are already running.
 
-    With ``available_now`` each started stream processes what is available
-    and stops; the call then waits for both, in order, so silver sees all of
-    bronze.
+    With ``available_now`` the call returns once both have processed the
+    input available now: a stream it starts runs with the available-now
+    trigger and is awaited; a stream already running (for example with its
+    processing-time trigger) is left running and waited on until it has
+    caught up.  Bronze is settled before silver, so silver sees all of it.
     """
-    bronze_name, silver_name = paths.query_name("bronze"), paths.query_name("silver")
     started = []
-    bronze = running(spark, bronze_name)
-    if bronze is None:
-        bronze = start_bronze_stream(spark, paths, available_now=available_now,
-                                     query_name=bronze_name)
-        started.append(bronze)
-    if available_now:
-        bronze.awaitTermination()
-    silver = running(spark, silver_name)
-    if silver is None:
-        silver = start_silver_stream(spark, paths, available_now=available_now,
-                                     query_name=silver_name)
-        started.append(silver)
-    if available_now:
-        silver.awaitTermination()
+    for stream, start in (("bronze", start_bronze_stream), ("silver", start_silver_stream)):
+        query = running(spark, paths.query_name(stream))
+        if query is None:
+            query = start(spark, paths, available_now=available_now)
+            started.append(query)
+            if available_now:
+                query.awaitTermination()
+        elif available_now:
+            query.processAllAvailable()
     return started
 
 
