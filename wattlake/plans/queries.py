@@ -92,12 +92,14 @@ def gold_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute gold daily utilization from all of silver."""
     silver = lakehouse_for(spark, data_dir).table("silver")
     out = _scratch(spark, data_dir, "gold")
     return out.write("gold/daily_utilization", gold_ops.daily_utilization(silver, AS_OF))
 
 
 def gold_avg_environment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute gold hourly environment means from all of silver."""
     silver = lakehouse_for(spark, data_dir).table("silver")
     out = _scratch(spark, data_dir, "gold")
     return out.write("gold/avg_environment", gold_ops.avg_environment(silver, AS_OF))
@@ -111,27 +113,32 @@ def fact_energy_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_telemetry_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every timed silver reading into fact_telemetry."""
     silver = lakehouse_for(spark, data_dir).table("silver")
     out = _scratch(spark, data_dir, "fact-telemetry")
     return out.write("fact_telemetry", wh.fact_telemetry(silver))
 
 
 def fact_event_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first arrival of every event id into fact_event."""
     out = _scratch(spark, data_dir, "fact-event")
     return out.write("fact_event", wh.fact_event(out.raw("event_log")))
 
 
 def dim_site_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build dim_site from the placement and site registers."""
     out = _scratch(spark, data_dir, "dim-site")
     return out.write("dim_site", wh.dim_site(out.raw("placements"), out.raw("sites"), AS_OF))
 
 
 def dim_building_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build dim_building from the placement register."""
     out = _scratch(spark, data_dir, "dim-building")
     return out.write("dim_building", wh.dim_building(out.raw("placements"), AS_OF))
 
 
 def dim_asset_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build dim_asset from the newest metadata message per asset."""
     out = _scratch(spark, data_dir, "dim-asset")
     return out.write("dim_asset", wh.dim_asset(out.raw("metadata_log"), out.raw("placements"),
                                                AS_OF))
@@ -155,16 +162,19 @@ def hierarchy_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchy_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CONTAINS edges of the site, building and asset hierarchy."""
     pin_utc(spark)
     return hierarchy.hierarchy_edges(_scratch(spark, data_dir, "graph").raw("placements"))
 
 
 def hierarchy_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hierarchy vertex with each ancestor and its depth."""
     pin_utc(spark)
     return hierarchy.hierarchy_ancestors(_scratch(spark, data_dir, "graph").raw("placements"))
 
 
 def hierarchy_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy of every vertex and everything it contains."""
     lake = lakehouse_for(spark, data_dir)
     return hierarchy.hierarchy_energy_rollup(lake.raw("placements"), lake.table("dim_asset"),
                                              lake.table("fact_energy"))
@@ -188,24 +198,29 @@ def _star(spark: SparkSession, data_dir: str):
 
 
 def top_assets_by_energy(spark, data_dir):
+    """Top ten assets by all-time energy."""
     return reports.top_assets_by_energy(_star(spark, data_dir)["fact_energy"], k=10)
 
 
 def site_avg_daily_energy(spark, data_dir):
+    """Mean daily energy per site over the days with energy rows."""
     s = _star(spark, data_dir)
     return reports.site_avg_daily_energy(s["fact_energy"], s["dim_time"])
 
 
 def frequent_fault_assets(spark, data_dir):
+    """Assets with more than ten Fault events ingested in the last 30 days."""
     return reports.frequent_fault_assets(_star(spark, data_dir)["fact_event"], AS_OF, 30, 10)
 
 
 def silent_assets(spark, data_dir):
+    """Known assets with no reading ingested in the last 24 hours."""
     s = _star(spark, data_dir)
     return reports.silent_assets(s["dim_asset"], s["fact_telemetry"], AS_OF, 24)
 
 
 def silent_assets_by_site(spark, data_dir):
+    """Silent assets with the building and site they are placed in."""
     lake = lakehouse_for(spark, data_dir)
     s = lake.star()
     silent = reports.silent_assets(s["dim_asset"], s["fact_telemetry"], AS_OF, 24)
@@ -213,94 +228,114 @@ def silent_assets_by_site(spark, data_dir):
 
 
 def building_hourly_utilization(spark, data_dir):
+    """Readings per building and ingestion hour."""
     return reports.building_hourly_utilization(_star(spark, data_dir)["fact_telemetry"])
 
 
 def site_energy_spikes(spark, data_dir):
+    """Site-days whose energy rose more than 20% over the previous observed day."""
     s = _star(spark, data_dir)
     return reports.site_energy_spikes(s["fact_energy"], s["dim_time"], 0.2)
 
 
 def site_daily_energy(spark, data_dir):
+    """Daily energy of the dashboard's site, newest first."""
     s = _star(spark, data_dir)
     return reports.site_daily_energy(s["fact_energy"], s["dim_time"], SITE_ID, descending=True)
 
 
 def site_daily_energy_all_sites(spark, data_dir):
+    """Daily energy of every site."""
     s = _star(spark, data_dir)
     return reports.site_daily_energy_all_sites(s["fact_energy"], s["dim_time"])
 
 
 def asset_health(spark, data_dir):
+    """The latest-ingested reading of the dashboard's asset."""
     return reports.asset_health(_star(spark, data_dir)["fact_telemetry"], ASSET_ID)
 
 
 def asset_latest_reading_all(spark, data_dir):
+    """The latest-ingested reading of every asset."""
     return reports.asset_latest_reading_all(_star(spark, data_dir)["fact_telemetry"])
 
 
 def site_assets(spark, data_dir):
+    """Assets of the dashboard's site, through their buildings."""
     s = _star(spark, data_dir)
     return reports.site_assets(s["dim_asset"], s["dim_building"], SITE_ID)
 
 
 def site_assets_all(spark, data_dir):
+    """Every placed asset with its building and site."""
     s = _star(spark, data_dir)
     return reports.site_assets_all(s["dim_asset"], s["dim_building"])
 
 
 def site_total_energy(spark, data_dir):
+    """All-time energy of the dashboard's site."""
     return reports.site_total_energy(_star(spark, data_dir)["fact_energy"], SITE_ID)
 
 
 def site_active_assets(spark, data_dir):
+    """Distinct assets with energy rows at the dashboard's site."""
     return reports.site_active_assets(_star(spark, data_dir)["fact_energy"], SITE_ID)
 
 
 def site_active_assets_approx(spark, data_dir):
+    """Estimated distinct active assets of every site."""
     return reports.site_active_assets_approx(_star(spark, data_dir)["fact_energy"])
 
 
 def site_high_severity_count(spark, data_dir):
+    """High-severity events raised by the dashboard site's assets."""
     s = _star(spark, data_dir)
     return reports.site_high_severity_count(s["fact_event"], s["fact_energy"], SITE_ID)
 
 
 def site_event_distribution(spark, data_dir):
+    """Events by type and severity for the dashboard site's assets."""
     s = _star(spark, data_dir)
     return reports.site_event_distribution(s["fact_event"], s["fact_energy"], SITE_ID)
 
 
 def site_event_distribution_all_sites(spark, data_dir):
+    """Events by type and severity for every site's assets."""
     s = _star(spark, data_dir)
     return reports.site_event_distribution_all_sites(s["fact_event"], s["fact_energy"])
 
 
 def site_latest_readings(spark, data_dir):
+    """The ten latest readings among the dashboard site's assets."""
     s = _star(spark, data_dir)
     return reports.site_latest_readings(s["fact_telemetry"], s["fact_energy"], SITE_ID, 10)
 
 
 def site_latest_readings_fan_out(spark, data_dir):
+    """The dashboard's literal join: latest readings repeated per energy row."""
     s = _star(spark, data_dir)
     return reports.site_latest_readings_fan_out(s["fact_telemetry"], s["fact_energy"],
                                                 SITE_ID, 10)
 
 
 def asset_reporting_gaps(spark, data_dir):
+    """Gaps of more than six hours between an asset's consecutive readings."""
     return reports.asset_reporting_gaps(_star(spark, data_dir)["fact_telemetry"], hours=6)
 
 
 def fault_reading_context(spark, data_dir):
+    """Each Fault event with its asset's last reading before it."""
     s = _star(spark, data_dir)
     return reports.fault_reading_context(s["fact_event"], s["fact_telemetry"])
 
 
 def site_hourly_load_profile(spark, data_dir):
+    """Mean energy per site and hour of day."""
     s = _star(spark, data_dir)
     return reports.site_hourly_load_profile(s["fact_energy"], s["dim_time"])
 
 
 def site_energy_overview(spark, data_dir):
+    """Total energy, active assets and High-severity events of every site."""
     s = _star(spark, data_dir)
     return reports.site_energy_overview(s["fact_energy"], s["fact_event"])
