@@ -109,3 +109,14 @@ def test_refresh_waits_for_a_running_stream_without_stopping_it(spark, scratch):
         assert spark.read.parquet(paths.silver).count() == 1
     finally:
         stop_streams(spark, paths)
+
+
+def test_streams_over_an_empty_log_read_as_empty(spark, scratch):
+    from wattlake.streaming import loads
+
+    folder = f"{scratch}/events"
+    log_frame(spark, []).write.parquet(folder)
+    out = f"{scratch}/fact_event"
+    loads.start_fact_event_stream(spark, folder, out, f"{scratch}/_ckpt",
+                                  available_now=True).awaitTermination()
+    assert loads.read_fact_event(spark, out).count() == 0

@@ -53,6 +53,9 @@ def start_quality_counts(spark: SparkSession, bronze_path: str, out_path: str,
     from wattlake.plans.lakehouse import BRONZE_SCHEMA
 
     bronze = stream_table(spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger)
+    # Zero counters until the first micro-batch replaces them.
+    quality.rule_counts(spark.createDataFrame([], BRONZE_SCHEMA)).write.mode(
+        "ignore").parquet(out_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_path)

@@ -18,7 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 def start_upsert_stream(updates: DataFrame, path: str, checkpoint: str,
                         trigger: str | None = None, available_now: bool = False,
                         query_name: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into the changelog at ``path``."""
+    """Run a streaming aggregation in update mode into the changelog at ``path``.
+
+    An empty ``batch_id=-1`` folder with the output schema is written first,
+    so the changelog can be read before any micro-batch has run.
+    """
+    spark = updates.sparkSession
+    spark.createDataFrame([], updates.schema).write.mode("overwrite").parquet(
+        f"{path}/batch_id=-1")
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
