@@ -341,8 +341,12 @@ def fault_reading_context(fact_event: DataFrame, fact_telemetry: DataFrame,
     events = (fact_event.where((F.col("event_type") == "Fault") & F.col("asset_id").isNotNull())
               .select("event_id", "asset_id", F.col("ingestion_timestamp").alias("ts"))
               .withColumn("bucket", bucket))
-    merged = (readings.select("asset_id", "bucket", "ts", F.lit(0).alias("kind"), "reading",
-                              F.lit(None).cast("string").alias("event_id"))
+    event_buckets = events.select("asset_id", "bucket").distinct()
+    # Only readings that share an asset-bucket with an event take part in the
+    # in-bucket merge; the rest reach events through the carried timeline.
+    nearby = readings.join(event_buckets, ["asset_id", "bucket"], "left_semi")
+    merged = (nearby.select("asset_id", "bucket", "ts", F.lit(0).alias("kind"), "reading",
+                            F.lit(None).cast("string").alias("event_id"))
               .unionByName(events.select("asset_id", "bucket", "ts", F.lit(1).alias("kind"),
                                          F.lit(None).cast(readings.schema["reading"].dataType)
                                          .alias("reading"), "event_id")))
@@ -352,8 +356,7 @@ def fault_reading_context(fact_event: DataFrame, fact_telemetry: DataFrame,
                .where(F.col("kind") == 1))
     last_in_bucket = readings.groupBy("asset_id", "bucket").agg(
         F.max_by("reading", "ts").alias("last"))
-    timeline = last_in_bucket.join(events.select("asset_id", "bucket").distinct(),
-                                   ["asset_id", "bucket"], "full")
+    timeline = last_in_bucket.join(event_buckets, ["asset_id", "bucket"], "full")
     earlier = Window.partitionBy("asset_id").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     carried = timeline.select("asset_id", "bucket",
