@@ -16,6 +16,7 @@ from __future__ import annotations
 import threading
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +43,7 @@ def append_new_times(lake: Lakehouse, times: DataFrame) -> DataFrame:
     path = lake.path("dim_time")
     try:
         existing = lake.table("dim_time")
-        existing.schema  # resolves the folder; raises when it does not exist yet
-    except Exception:
+    except AnalysisException:  # no dim_time yet: the first merge creates it
         overwrite_table(additions, path)
         return lake.table("dim_time")
     shared_folder(lake.spark)  # checkpoints go to the cluster's shared folder
