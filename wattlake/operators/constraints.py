@@ -44,6 +44,34 @@ def _row(table: str, constraint: str, violations) -> DataFrame:
                              F.col("violations").cast("bigint").alias("violations"))
 
 
+def _foreign_keys(tables: Mapping[str, DataFrame], child: str) -> DataFrame:
+    """Orphan counts of all foreign keys of one table, in one pass over it.
+
+    The table's key columns are unpivoted into (fk, value) pairs and counted
+    per distinct pair (combined map-side, so a value held by a large share of
+    the rows becomes one row), then anti-joined once with the parents' keys.
+    """
+    checks = [(col, parent, key) for c, col, parent, key in FOREIGN_KEYS if c == child]
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(col).alias("fk"), F.col(col).cast("string").alias("k"))
+        for col, _, _ in checks]))
+    values = (tables[child].select(pairs.alias("p")).select("p.*")
+              .where(F.col("k").isNotNull())
+              .groupBy("fk", "k").agg(F.count(F.lit(1)).alias("n")))
+    keys = reduce(DataFrame.unionByName, [
+        tables[parent].where(F.col(key).isNotNull())
+        .select(F.lit(col).alias("fk"), F.col(key).cast("string").alias("k"))
+        for col, parent, key in checks]).distinct()
+    orphans = values.join(keys, ["fk", "k"], "left_anti").agg(*[
+        F.coalesce(F.sum(F.when(F.col("fk") == col, F.col("n"))), F.lit(0)).alias(col)
+        for col, _, _ in checks])
+    entries = F.array(*[
+        F.struct(F.lit(child).alias("table_name"), F.lit(f"fk_{col}").alias("constraint_name"),
+                 F.col(col).cast("bigint").alias("violations"))
+        for col, _, _ in checks])
+    return orphans.select(F.inline(entries))
+
+
 def constraint_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (table_name, constraint_name) with its violation count."""
     rows = []
@@ -51,19 +79,16 @@ def constraint_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
         counts = tables[table].agg(
             (F.count(F.lit(1)) - F.count_distinct(key)).alias("violations"))
         rows.append(_row(table, "primary_key", counts))
-    dim_time = tables["dim_time"]
-    rows.append(_row("dim_time", "unique_date_hour_minute", dim_time.agg(
-        (F.count(F.lit(1)) - F.count_distinct("date", "hour", "minute")).alias("violations"))))
-    for col in ("date", "hour"):
-        rows.append(_row("dim_time", f"not_null_{col}", dim_time.agg(
-            F.count_if(F.col(col).isNull()).alias("violations"))))
-    for child, col, parent, key in FOREIGN_KEYS:
-        # Count rows per distinct value before the anti join: a value held
-        # by a large share of the fact rows becomes one row, not a hot key.
-        values = (tables[child].where(F.col(col).isNotNull())
-                  .groupBy(F.col(col).alias("k")).agg(F.count(F.lit(1)).alias("n")))
-        keys = tables[parent].where(F.col(key).isNotNull()).select(F.col(key).alias("k"))
-        orphans = values.join(keys, "k", "left_anti").agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
-        rows.append(_row(child, f"fk_{col}", orphans))
+    time_checks = tables["dim_time"].agg(
+        (F.count(F.lit(1)) - F.count_distinct("date", "hour", "minute")).alias("u"),
+        F.count_if(F.col("date").isNull()).alias("d"),
+        F.count_if(F.col("hour").isNull()).alias("h"))
+    rows.append(time_checks.select(F.inline(F.array(*[
+        F.struct(F.lit("dim_time").alias("table_name"), F.lit(name).alias("constraint_name"),
+                 F.col(c).cast("bigint").alias("violations"))
+        for name, c in (("unique_date_hour_minute", "u"), ("not_null_date", "d"),
+                        ("not_null_hour", "h"))]))))
+    children = list(dict.fromkeys(child for child, *_ in FOREIGN_KEYS))
+    for child in children:
+        rows.append(_foreign_keys(tables, child))
     return reduce(DataFrame.unionByName, rows)
