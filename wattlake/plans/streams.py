@@ -26,7 +26,7 @@ from wattlake.streaming.medallion import (
 from wattlake.session import fresh_folder, pin_utc
 
 AS_OF = DEFAULT_AS_OF
-FILES_PER_BATCH = 64
+FILES_PER_BATCH = 40
 
 
 def _medallion(spark: SparkSession, data_dir: str, job: str) -> tuple[MedallionPaths, str]:

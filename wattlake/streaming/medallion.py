@@ -14,6 +14,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.operators.bronze import bronze_rows, decode_telemetry, flag_validity
@@ -24,6 +25,7 @@ from wattlake.sources.logs import stream_topic_log
 from wattlake.sources.tables import append_stream, stream_table
 
 BRONZE_TRIGGER = "10 seconds"
+WRITERS_PER_DATE = 4
 SILVER_TRIGGER = "30 seconds"
 
 
@@ -83,7 +85,13 @@ def start_silver_stream(spark: SparkSession, paths: MedallionPaths,
                         query_name: str | None = None) -> StreamingQuery:
     query_name = query_name or paths.query_name("silver")
     bronze = stream_table(spark, paths.bronze, BRONZE_SCHEMA, max_files_per_trigger)
-    return append_stream(silver_rows(bronze), paths.silver, f"{paths.checkpoints}/silver",
+    # Group each micro-batch by date before the date-partitioned sink, so a
+    # batch writes a few files per date instead of one per task and date; a
+    # hash of the message key spreads each date over WRITERS_PER_DATE tasks,
+    # so a backlog of one date never lands in a single task.
+    salt = F.pmod(F.xxhash64("topic_partition", "topic_offset"), F.lit(WRITERS_PER_DATE))
+    silver = silver_rows(bronze).repartition(F.col("date"), salt)
+    return append_stream(silver, paths.silver, f"{paths.checkpoints}/silver",
                          trigger=trigger, available_now=available_now, query_name=query_name,
                          partition_by=["date"])
 
