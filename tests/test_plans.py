@@ -8,8 +8,10 @@ import pytest
 from wattlake.plans import queries
 
 
-def plan_text(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+def plan_text(df, capsys):
+    capsys.readouterr()
+    df.explain(mode="formatted")
+    return capsys.readouterr().out
 
 
 @pytest.fixture(scope="module")
@@ -19,21 +21,29 @@ def folder(data_root):
 
 REPORTS = ["top_assets_by_energy", "site_energy_spikes", "site_latest_readings",
            "site_latest_readings_fan_out", "site_energy_overview", "asset_latest_reading_all",
-           "silent_assets", "site_event_distribution_all_sites", "constraint_audit_report"]
+           "silent_assets", "site_event_distribution_all_sites", "constraint_audit_report",
+           "asset_reporting_gaps", "fault_reading_context"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_python_or_cartesian(spark, folder, name):
-    text = plan_text(getattr(queries, name)(spark, folder))
+def test_no_python_or_cartesian(spark, folder, capsys, name):
+    text = plan_text(getattr(queries, name)(spark, folder), capsys)
+    assert "Scan parquet" in text
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in text
 
 
-def test_site_filter_reaches_the_scan(spark, folder):
-    df = queries.site_total_energy(spark, folder)
-    assert "PushedFilters: [IsNotNull(site_id), EqualTo(site_id,site-001)]" in plan_text(df)
+def test_site_filter_reaches_the_scan(spark, folder, capsys):
+    text = plan_text(queries.site_total_energy(spark, folder), capsys)
+    assert "PushedFilters: [IsNotNull(site_id), EqualTo(site_id,site-001)]" in text
 
 
-def test_top_k_is_bounded(spark, folder):
-    assert "TakeOrderedAndProject" in plan_text(queries.top_assets_by_energy(spark, folder))
+def test_top_k_is_bounded(spark, folder, capsys):
+    assert "TakeOrderedAndProject" in plan_text(queries.top_assets_by_energy(spark, folder),
+                                                capsys)
+
+
+def test_reports_read_only_needed_columns(spark, folder, capsys):
+    text = plan_text(queries.site_total_energy(spark, folder), capsys)
+    assert "ReadSchema: struct<site_id:string,energy_kwh:decimal(10,2)>" in text
