@@ -32,7 +32,9 @@ FILES_PER_BATCH = 40
 def _medallion(spark: SparkSession, data_dir: str, job: str) -> tuple[MedallionPaths, str]:
     pin_utc(spark)
     root = fresh_folder(spark, job)
-    paths = MedallionPaths.under(table_path(data_dir.rstrip("/"), "telemetry_log"), root)
+    # The stored log is one file: spread it so decoding uses every core.
+    paths = MedallionPaths.under(table_path(data_dir.rstrip("/"), "telemetry_log"), root,
+                                 spread_log=True)
     return paths, root
 
 

@@ -35,14 +35,15 @@ def read_topic_log(spark: SparkSession, path: str, spread: bool = True) -> DataF
 
 
 def stream_topic_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                     spread: bool = True) -> DataFrame:
+                     spread: bool = False) -> DataFrame:
     """A topic log stored as parquet files, read as a stream from its first file.
 
     ``path`` may name a folder that receives new files or a single file; a
     single file is read through a glob so the file source accepts it.  With
     ``spread`` each micro-batch is dealt round-robin over the cluster's cores
-    before decoding, as a few large files or topic partitions would otherwise
-    decode in a few tasks.
+    before decoding; use it when the log arrives as a few large files, which
+    would otherwise decode in a few tasks.  A log of many files needs no
+    spreading and should not pay its shuffle.
     """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:

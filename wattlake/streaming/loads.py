@@ -30,8 +30,10 @@ METADATA_FIELDS = ["asset_name", "asset_type", "manufacturer", "installation_dat
 
 def start_fact_event_stream(spark: SparkSession, event_log: str, out_path: str,
                             checkpoint: str, trigger: str | None = "10 seconds",
-                            available_now: bool = False) -> StreamingQuery:
-    first = wh.first_events(wh.decode_events(stream_topic_log(spark, event_log)))
+                            available_now: bool = False, spread: bool = False,
+                            ) -> StreamingQuery:
+    log = stream_topic_log(spark, event_log, spread=spread)
+    first = wh.first_events(wh.decode_events(log))
     return start_upsert_stream(first, out_path, checkpoint, trigger=trigger,
                                available_now=available_now, query_name="fact_event")
 
@@ -43,8 +45,10 @@ def read_fact_event(spark: SparkSession, out_path: str) -> DataFrame:
 
 def start_dim_asset_stream(spark: SparkSession, metadata_log: str, out_path: str,
                            checkpoint: str, trigger: str | None = "10 seconds",
-                           available_now: bool = False) -> StreamingQuery:
-    newest = wh.newest_metadata(wh.decode_metadata(stream_topic_log(spark, metadata_log)))
+                           available_now: bool = False, spread: bool = False,
+                           ) -> StreamingQuery:
+    log = stream_topic_log(spark, metadata_log, spread=spread)
+    newest = wh.newest_metadata(wh.decode_metadata(log))
     return start_upsert_stream(newest, out_path, checkpoint, trigger=trigger,
                                available_now=available_now, query_name="dim_asset")
 

@@ -37,10 +37,16 @@ class MedallionPaths:
     bronze: str
     silver: str
     checkpoints: str
+    spread_log: bool = False
 
     @classmethod
-    def under(cls, telemetry_log: str, root: str) -> "MedallionPaths":
-        return cls(telemetry_log, f"{root}/bronze", f"{root}/silver", f"{root}/_checkpoints")
+    def under(cls, telemetry_log: str, root: str, spread_log: bool = False,
+              ) -> "MedallionPaths":
+        """Tables and checkpoints under ``root``; ``spread_log`` deals each
+        micro-batch of the log over all cores before decoding (for logs
+        stored as a few large files)."""
+        return cls(telemetry_log, f"{root}/bronze", f"{root}/silver", f"{root}/_checkpoints",
+                   spread_log)
 
     def query_name(self, stream: str) -> str:
         """A name that identifies this stream by its checkpoint folder."""
@@ -68,7 +74,7 @@ def start_bronze_stream(spark: SparkSession, paths: MedallionPaths,
     """
     query_name = query_name or paths.query_name("bronze")
     log = source if source is not None else stream_topic_log(
-        spark, paths.telemetry_log, max_files_per_trigger)
+        spark, paths.telemetry_log, max_files_per_trigger, spread=paths.spread_log)
     if replay_horizon:
         decoded = flag_validity(decode_telemetry(log.withWatermark("arrival_ts", replay_horizon)))
         rows = (decoded.dropDuplicatesWithinWatermark(["topic_partition", "topic_offset"])
