@@ -120,3 +120,44 @@ def test_streams_over_an_empty_log_read_as_empty(spark, scratch):
     loads.start_fact_event_stream(spark, folder, out, f"{scratch}/_ckpt",
                                   available_now=True).awaitTermination()
     assert loads.read_fact_event(spark, out).count() == 0
+
+
+def test_stream_loads_keep_winners_whatever_batch_they_arrive_in(spark, scratch):
+    from wattlake.streaming import loads
+
+    placements = spark.createDataFrame([("s1", "b1", "a1")],
+                                       "site_id string, building_id string, asset_id string")
+    meta_in, meta_out = f"{scratch}/meta", f"{scratch}/dim_asset"
+    t0 = datetime(2026, 3, 1)
+
+    def meta(kind):
+        return json.dumps({"asset_id": "a1", "asset_type": kind})
+
+    def run_meta():
+        loads.start_dim_asset_stream(spark, meta_in, meta_out, f"{scratch}/_c/meta",
+                                     available_now=True).awaitTermination()
+
+    deliver(spark, meta_in, [meta("Pump")], 5, t0 + timedelta(days=2))  # newest first
+    run_meta()
+    deliver(spark, meta_in, [meta("AHU")], 1, t0)  # an older message arrives later
+    run_meta()
+    rows = loads.read_dim_asset(spark, meta_out, placements, AS_OF).collect()
+    assert [(r.asset_type, r.building_id) for r in rows] == [("Pump", "b1")]
+
+    events_in, events_out = f"{scratch}/events", f"{scratch}/fact_event"
+
+    def event(kind):
+        return json.dumps({"event_id": "e1", "asset_id": "a1", "event_type": kind,
+                           "timestamp": "2026-03-01T00:00:00Z"})
+
+    def run_events():
+        loads.start_fact_event_stream(spark, events_in, events_out, f"{scratch}/_c/events",
+                                      available_now=True).awaitTermination()
+
+    deliver(spark, events_in, [event("Alarm")], 7, t0 + timedelta(hours=5))
+    run_events()
+    deliver(spark, events_in, [event("Fault")], 3, t0)  # the first arrival, delivered late
+    run_events()
+    deliver(spark, events_in, [event("Warning")], 9, t0 + timedelta(hours=9))
+    run_events()
+    assert [r.event_type for r in loads.read_fact_event(spark, events_out).collect()] == ["Fault"]
