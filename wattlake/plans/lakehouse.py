@@ -93,7 +93,8 @@ class Lakehouse:
 
     With ``on_demand`` a table that has not been written yet is built, with
     the tables it depends on, the first time it is read (see ``BUILD_STEPS``);
-    otherwise tables are only what jobs wrote.
+    otherwise tables are only what jobs wrote.  ``fmt`` is the table format
+    ("parquet", or "delta" where its connector is installed).
     """
 
     spark: SparkSession
@@ -101,6 +102,7 @@ class Lakehouse:
     raw_dir: str
     as_of: datetime = DEFAULT_AS_OF
     on_demand: bool = False
+    fmt: str = "parquet"
     _built: set = field(default_factory=set, repr=False)
     _lock: threading.RLock = field(default_factory=threading.RLock, repr=False)
 
@@ -118,7 +120,7 @@ class Lakehouse:
             for dependency in needs:
                 self.ensure(dependency)
             overwrite_table(build(self), self.path(name), partition_by=PARTITIONS.get(name),
-                            sort_within=SORTED_BY.get(name))
+                            sort_within=SORTED_BY.get(name), fmt=self.fmt)
             self._built.add(name)
 
     def raw(self, name: str) -> DataFrame:
@@ -130,11 +132,11 @@ class Lakehouse:
     def table(self, name: str) -> DataFrame:
         self.ensure(name)
         return read_table(self.spark, self.path(name), schema=SCHEMAS.get(name),
-                          columns=COLUMNS.get(name))
+                          columns=COLUMNS.get(name), fmt=self.fmt)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         overwrite_table(df, self.path(name), partition_by=PARTITIONS.get(name),
-                        sort_within=SORTED_BY.get(name))
+                        sort_within=SORTED_BY.get(name), fmt=self.fmt)
         self._built.add(name)
         return self.table(name)
 
