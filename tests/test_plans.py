@@ -47,3 +47,10 @@ def test_top_k_is_bounded(spark, folder, capsys):
 def test_reports_read_only_needed_columns(spark, folder, capsys):
     text = plan_text(queries.site_total_energy(spark, folder), capsys)
     assert "ReadSchema: struct<site_id:string,energy_kwh:decimal(10,2)>" in text
+
+
+def test_per_asset_picks_combine_before_the_shuffle(spark, folder, capsys):
+    text = plan_text(queries.asset_latest_reading_all(spark, folder), capsys)
+    assert "partial_max_by" in text
+    gaps = plan_text(queries.asset_reporting_gaps(spark, folder), capsys)
+    assert "partial_min" in gaps and "partial_max" in gaps

@@ -6,7 +6,6 @@ minute keys are UTC values, so every job pins the session time zone to UTC.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import threading
 import uuid
@@ -77,13 +76,3 @@ def run_folder(spark: SparkSession, *parts: str) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A folder no earlier call has used, for one job's outputs."""
     return run_folder(spark, f"{name}-{uuid.uuid4().hex[:8]}")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for helpers that need a plain local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    if path.startswith("file:") or path.startswith("/"):
-        os.makedirs(local_path(path), exist_ok=True)
