@@ -23,54 +23,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wattlake.operators import bronze as bronze_ops
 from wattlake.operators import gold as gold_ops
 from wattlake.operators import silver as silver_ops
 from wattlake.operators import warehouse as wh
-from wattlake.schemas import DEFAULT_AS_OF, SILVER_COLUMNS, SOURCE_COLUMNS
+from wattlake.schemas import (
+    BRONZE_SCHEMA, DEFAULT_AS_OF, HOURLY_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_COLUMNS,
+)
 from wattlake.sources.logs import read_topic_log, table_path
 from wattlake.sources.tables import overwrite_table, read_table
 
-BRONZE_SCHEMA = T.StructType([
-    T.StructField("topic_partition", T.IntegerType()),
-    T.StructField("topic_offset", T.LongType()),
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("site_id", T.StringType()),
-    T.StructField("building_id", T.StringType()),
-    T.StructField("asset_id", T.StringType()),
-    T.StructField("sensor_id", T.StringType()),
-    T.StructField("temperature", T.DoubleType()),
-    T.StructField("humidity", T.DoubleType()),
-    T.StructField("pressure", T.DoubleType()),
-    T.StructField("vibration", T.DoubleType()),
-    T.StructField("power_consumption", T.DoubleType()),
-    T.StructField("operating_mode", T.StringType()),
-    T.StructField("ingestion_timestamp", T.TimestampType()),
-    T.StructField("is_valid", T.BooleanType()),
-])
-SILVER_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [
-    T.StructField("event_time", T.TimestampType()),
-    T.StructField("date", T.StringType()),
-    T.StructField("hour", T.StringType()),
-    T.StructField("temperature_c", T.DoubleType()),
-    T.StructField("humidity_pct", T.DoubleType()),
-    T.StructField("pressure_hpa", T.DoubleType()),
-    T.StructField("vibration_mm", T.DoubleType()),
-    T.StructField("power_kw", T.DoubleType()),
-])
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("date", T.StringType()),
-    T.StructField("hour", T.IntegerType()),
-    T.StructField("site_id", T.StringType()),
-    T.StructField("building_id", T.StringType()),
-    T.StructField("asset_id", T.StringType()),
-    T.StructField("total_energy_kwh", T.DoubleType()),
-    T.StructField("avg_power_kw", T.DoubleType()),
-    T.StructField("updated_at", T.TimestampType()),
-])
-
 # Tables partitioned by event date, so late data rewrites only its dates.
 PARTITIONS = {"silver": ["date"], "gold/hourly_energy": ["date"]}
 # Columns each file of a fact is sorted by, so lookups by asset or site

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.operators.bronze import bronze_view
 from wattlake.operators.silver import silver_view
-from wattlake.plans.lakehouse import SILVER_SCHEMA, Lakehouse
-from wattlake.schemas import DEFAULT_AS_OF
+from wattlake.plans.lakehouse import Lakehouse
+from wattlake.schemas import DEFAULT_AS_OF, SILVER_SCHEMA
 from wattlake.sources.logs import table_path
 from wattlake.sources.tables import stream_table
 from wattlake.streaming import aggregates, refresh

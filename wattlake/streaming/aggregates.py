@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.operators import gold, quality
-from wattlake.plans.lakehouse import SILVER_SCHEMA
+from wattlake.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from wattlake.sources.tables import stream_table
 from wattlake.streaming.changelog import read_latest, start_upsert_stream
 
@@ -50,8 +50,6 @@ def start_quality_counts(spark: SparkSession, bronze_path: str, out_path: str,
     The state is a single row of counters; each batch rewrites the counter
     table with the new totals.
     """
-    from wattlake.plans.lakehouse import BRONZE_SCHEMA
-
     bronze = stream_table(spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger)
     # Zero counters until the first micro-batch replaces them.
     quality.rule_counts(spark.createDataFrame([], BRONZE_SCHEMA)).write.mode(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.operators import warehouse as wh
-from wattlake.plans.lakehouse import SILVER_SCHEMA
+from wattlake.schemas import SILVER_SCHEMA
 from wattlake.schemas import FACT_EVENT_COLUMNS
 from wattlake.sources.logs import stream_topic_log
 from wattlake.sources.tables import append_stream, stream_table

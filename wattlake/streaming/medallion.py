@@ -19,8 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.operators.bronze import bronze_rows, decode_telemetry, flag_validity
 from wattlake.operators.silver import silver_rows
-from wattlake.plans.lakehouse import BRONZE_SCHEMA
-from wattlake.schemas import BRONZE_COLUMNS, SOURCE_COLUMNS
+from wattlake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SOURCE_COLUMNS
 from wattlake.sources.logs import stream_topic_log
 from wattlake.sources.tables import append_stream, stream_table
 
