@@ -92,3 +92,21 @@ def test_approximate_active_assets_within_bound(spark, duck):
     assert set(approx) == set(exact)
     for site, n in exact.items():
         assert abs(approx[site] - n) <= max(1, 0.05 * n)
+
+
+@pytest.mark.parametrize("fan_out", [False, True])
+def test_latest_readings_match_the_literal_join(spark, duck, fan_out):
+    """Brute force: the dashboard's join, built in full, sorted and cut."""
+    from pyspark.sql import functions as F
+
+    _, folder = duck
+    star = queries.lakehouse_for(spark, folder).star()
+    energy = star["fact_energy"].where(F.col("site_id") == queries.SITE_ID).select("asset_id")
+    if not fan_out:
+        energy = energy.distinct()
+    literal = (star["fact_telemetry"].join(energy, "asset_id")
+               .orderBy(F.desc("ingestion_timestamp")).limit(10)
+               .select("asset_id", "temperature", "humidity", "power_consumption"))
+    job = queries.site_latest_readings_fan_out if fan_out else queries.site_latest_readings
+    assert Counter(map(tuple, job(spark, folder).collect())) == \
+        Counter(map(tuple, literal.collect()))
