@@ -15,6 +15,10 @@ def decode_json_object(value: Column, ddl: str) -> Column:
     text; the bare token NaN is NaN.  A body that is not a JSON object
     (malformed, truncated, empty, an array) or not valid UTF-8 yields a struct
     whose fields are all null.  The row itself is never dropped.
+
+    Two cases follow Spark's JSON reader rather than strict typing: the texts
+    "NaN" and "Infinity" in a number field read as those numbers, and a
+    boolean, object or array in a text field reads as its JSON text.
     """
     text = value.cast("string")
     utf8 = F.when(F.is_valid_utf8(text), text)
