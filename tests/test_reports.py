@@ -166,3 +166,12 @@ def test_fault_reading_context_as_of(spark):
            reports.fault_reading_context(events, readings).collect()}
     assert got == {"e1": None, "e2": Decimal(2), "e3": Decimal(2), "e4": Decimal(3),
                    "e5": Decimal(4), "e6": None}
+
+
+def test_energy_by_asset_type_counts_each_asset_once(spark):
+    fact = energy(spark, [("2026-03-01", "s1", "a", 1), ("2026-03-02", "s1", "a", 2),
+                          ("2026-03-01", "s1", "b", 4), ("2026-03-01", "s1", "c", 8)])
+    dim = spark.createDataFrame([("a", "Pump"), ("b", "Pump")], "asset_id string, asset_type string")
+    got = {r.asset_type: (r.total_energy, r.assets)
+           for r in reports.site_energy_by_asset_type(fact, dim).collect()}
+    assert got == {"Pump": (Decimal("7.00"), 2), None: (Decimal("8.00"), 1)}

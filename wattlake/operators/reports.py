@@ -112,6 +112,24 @@ def site_hourly_load_profile(fact_energy: DataFrame, dim_time: DataFrame) -> Dat
             .orderBy(F.asc_nulls_last("site_id"), F.asc("hour")))
 
 
+def site_energy_by_asset_type(fact_energy: DataFrame, dim_asset: DataFrame) -> DataFrame:
+    """Energy per site and asset type, with the number of assets behind it.
+
+    Energy is first summed per (site, asset), so the join with dim_asset
+    carries one row per asset however many energy rows it has.  Assets
+    without metadata fall under a null type; a null site is its own group.
+    """
+    per_asset = (fact_energy.where(F.col("asset_id").isNotNull())
+                 .groupBy("site_id", "asset_id")
+                 .agg(F.sum("energy_kwh").alias("energy")))
+    types = dim_asset.select("asset_id", "asset_type")
+    return (per_asset.join(types, "asset_id", "left")
+            .groupBy("site_id", "asset_type")
+            .agg(F.sum("energy").cast(TOTAL).alias("total_energy"),
+                 F.count(F.lit(1)).alias("assets"))
+            .orderBy(F.asc_nulls_last("site_id"), F.asc_nulls_last("asset_type")))
+
+
 def site_total_energy(fact_energy: DataFrame, site_id: str) -> DataFrame:
     """All-time energy of one site: one row, null when it has none."""
     return (entity_filter(fact_energy, "site_id", site_id)

@@ -329,6 +329,12 @@ def fault_reading_context(spark, data_dir):
     return reports.fault_reading_context(s["fact_event"], s["fact_telemetry"])
 
 
+def site_energy_by_asset_type(spark, data_dir):
+    """Energy per site and asset type."""
+    s = _star(spark, data_dir)
+    return reports.site_energy_by_asset_type(s["fact_energy"], s["dim_asset"])
+
+
 def site_hourly_load_profile(spark, data_dir):
     """Mean energy per site and hour of day."""
     s = _star(spark, data_dir)

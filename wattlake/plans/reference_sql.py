@@ -332,6 +332,15 @@ SELECT e.event_id, e.asset_id, e.ingestion_timestamp AS event_ingested,
 FROM faults e ASOF LEFT JOIN fact_telemetry r
   ON e.asset_id = r.asset_id AND e.ingestion_timestamp >= r.ingestion_timestamp""")
 
+SITE_ENERGY_BY_ASSET_TYPE_SQL = _q(STAR_CTES, """
+, per_asset AS (
+  SELECT site_id, asset_id, sum(energy_kwh) AS energy FROM fact_energy
+  WHERE asset_id IS NOT NULL GROUP BY ALL)
+SELECT p.site_id, a.asset_type, CAST(sum(p.energy) AS DECIMAL(20,2)) AS total_energy,
+  CAST(count(*) AS BIGINT) AS assets
+FROM per_asset p LEFT JOIN dim_asset a USING (asset_id)
+GROUP BY ALL ORDER BY p.site_id NULLS LAST, a.asset_type NULLS LAST""")
+
 QUALITY_SQL = _q(BRONZE_CTES, """
 , counts AS (
   SELECT CAST(count(*) AS BIGINT) AS n,
@@ -499,6 +508,7 @@ ORACLES: dict[str, str] = {
     "site_hourly_load_profile": SITE_HOURLY_LOAD_PROFILE_SQL,
     "asset_reporting_gaps": ASSET_REPORTING_GAPS_SQL,
     "fault_reading_context": FAULT_READING_CONTEXT_SQL,
+    "site_energy_by_asset_type": SITE_ENERGY_BY_ASSET_TYPE_SQL,
     "telemetry_quality_check": QUALITY_SQL,
     "streaming_quality_counts": QUALITY_SQL,
     "constraint_audit": CONSTRAINT_AUDIT_SQL,
