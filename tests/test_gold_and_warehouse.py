@@ -87,3 +87,24 @@ def test_dim_time_has_minutes_and_hour_starts(spark):
         {"event_id": "e", "timestamp": "2026-03-01T11:59:00+01:00"})]))))
     ids = sorted(r.time_id for r in wh.dim_time(silver, events).collect())
     assert ids == [202603011000, 202603011005, 202603011059]
+
+
+def test_dim_time_merge_adds_only_missing_minutes(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from wattlake.plans.lakehouse import Lakehouse
+    from wattlake.streaming.refresh import append_new_times
+
+    def times(*texts):
+        return spark.createDataFrame([(t,) for t in texts], "s string").select(
+            F.to_timestamp("s").alias("t"))
+
+    lake = Lakehouse(spark, scratch, scratch, AS_OF)
+    append_new_times(lake, times("2026-03-01 10:05:30"))
+    first = {r.time_id for r in lake.table("dim_time").collect()}
+    assert first == {202603011000, 202603011005}
+    for _ in range(2):
+        append_new_times(lake, times("2026-03-01 10:05:59", "2026-03-01 11:30:00"))
+    rows = lake.table("dim_time").collect()
+    assert sorted(r.time_id for r in rows) == [202603011000, 202603011005, 202603011100,
+                                               202603011130]
