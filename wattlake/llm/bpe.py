@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,7 +128,7 @@ class Codec:
         """The bytes each list of ids stands for."""
         flat = ids.flatten()
         found = self._query(JOIN_BYTES, ids=pa.table({
-            "text": pa.compute.list_parent_indices(ids), "pos": np.arange(len(flat), dtype=np.int64),
+            "text": pc.list_parent_indices(ids), "pos": np.arange(len(flat), dtype=np.int64),
             "id": flat}))
         result = [b""] * len(ids)
         for text, piece in zip(found["text"].to_pylist(), found["piece"].to_pylist()):
