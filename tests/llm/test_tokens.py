@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 from tests.llm.conftest import ODD_TEXTS
 from wattlake.llm import bpe, token_files
 from wattlake.llm.queries import tokenizer_file
+from wattlake.llm.tables import Remembered
 
 TEXTS = ODD_TEXTS + ["It's  a   test,\n\n  isn't it? 12,345\tΔx\x1fy\x85z　w", "dont'll 'S 's'", "ab" * 400]
 
@@ -62,3 +63,14 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark, documents):
         text = TEXTS[row["doc_id"]] or ""
         assert row["ids"] == reference.encode_ordinary(text)
         assert row["text"] == text.encode()
+    once = bpe.encode_and_decode(docs, ranks).collect()
+    assert sorted(once + once) == sorted(rows)
+
+
+def test_words_are_forgotten_but_not_wrong():
+    words = Remembered(3)
+    for wanted in ({"a", "b"}, {"a", "c", "d"}, {"a", "e"}, {"b", "a"}):
+        new = words.missing(wanted)
+        words.known.update((w, w.encode()) for w in new)
+        assert wanted <= words.known.keys()
+    assert len(words.known) <= 4

@@ -19,11 +19,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.tables import text_slices
+from wattlake.llm.tables import Remembered, text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 600_000
-WORDS_PER_QUERY = 100_000
+CACHED_WORDS = 400_000
+WORDS_PER_QUERY = 30_000
 
 # One round for each merge.  A row is a token at a byte position of a word.  The
 # choice of a word packs the rank of its best pair and that pair's position; the
@@ -71,8 +71,8 @@ class Codec:
                     merged.append(rank)
         self.bytes_to_ids = np.array([self.ids[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(SPLIT_PATTERN)
-        self.known: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB", "temp_directory": ""})
+        self.words = Remembered(CACHED_WORDS)
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         # Text columns hold bytes as the characters U+0001 to U+0100.
         vocabulary = pa.table({"id": pa.array(list(self.ids.values()), pa.int32()), "piece": [
             "".join(chr(b + 1) for b in token) for token in self.ids]})
@@ -98,7 +98,7 @@ class Codec:
         """Encode words that were not seen before."""
         coded = [w.encode("utf-8", "surrogatepass") for w in words]
         whole = [self.ids.get(c) for c in coded]
-        self.known.update((w, np.int32(i).tobytes()) for w, i in zip(words, whole) if i is not None)
+        self.words.known.update((w, np.int32(i).tobytes()) for w, i in zip(words, whole) if i is not None)
         rest = [(w, c) for w, c, i in zip(words, coded, whole) if i is None]
         for at in range(0, len(rest), WORDS_PER_QUERY):
             some = rest[at:at + WORDS_PER_QUERY]
@@ -111,15 +111,13 @@ class Codec:
                 "id": self.bytes_to_ids[letters]}))
             ids = np.asarray(found["id"]).astype("<i4").tobytes()
             ends = np.cumsum(np.bincount(np.asarray(found["word"]), minlength=len(some))) * 4
-            self.known.update((w, ids[a:b]) for (w, _), a, b in zip(some, [0, *ends.tolist()], ends.tolist()))
+            self.words.known.update((w, ids[a:b]) for (w, _), a, b in zip(some, [0, *ends.tolist()], ends.tolist()))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """Token ids of each text."""
         words = [self.split.findall(t) for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        self._learn(list(set().union(*words).difference(self.known)))
-        known = self.known.__getitem__
+        self._learn(self.words.missing(set().union(*words)))
+        known = self.words.known.__getitem__
         coded = [b"".join(map(known, w)) for w in words]
         offsets = np.cumsum([0] + [len(c) // 4 for c in coded]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(coded), "<i4")))
@@ -139,39 +137,51 @@ class Codec:
 _SHIFT = {b + 1: b for b in range(256)}
 
 
+def _with_codec(rows: DataFrame, ranks: bytes, convert, schema: str) -> DataFrame:
+    """Apply ``convert(codec, batch)`` to slices of the rows in Python workers."""
+    model = rows.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = Codec.of(model.value)
+        for batch in batches:
+            slices = text_slices(batch) if "text" in batch.schema.names else (
+                batch.slice(at, 500) for at in range(0, batch.num_rows, 500))
+            for part in slices:
+                yield convert(codec, part)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _encoded(codec: Codec, part: pa.RecordBatch) -> pa.RecordBatch:
+    ids = codec.encode([t or "" for t in part.column("text").to_pylist()])
+    return pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
+
+
+def _decoded(codec: Codec, part: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [*part.columns, pa.array(codec.decode(part.column("ids")), pa.binary())], ["doc_id", "ids", "text"])
+
+
 def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Token ids of every whole text: doc_id and ids.
 
     ``ranks`` is the content of a tiktoken rank file.  Each match of the split
     pattern is encoded by itself; strings of special tokens are ordinary text.
-    Null and empty texts have no ids.  Distinct words are encoded once per
-    worker.  The cost of one unbroken word grows with the square of its length.
+    Null and empty texts have no ids.  Distinct words are encoded once and
+    remembered.  The cost of one unbroken word grows with the square of its length.
     """
-    model = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec.of(model.value)
-        for batch in batches:
-            for part in text_slices(batch):
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), codec.encode(texts)],
-                                                 ["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, ids array<int>")
+    return _with_codec(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ranks,
+                       _encoded, "doc_id long, ids array<int>")
 
 
 def decode_ids(tokens: DataFrame, ranks: bytes) -> DataFrame:
     """doc_id, ids and text, the bytes the ids stand for; no ids give no bytes."""
-    model = tokens.sparkSession.sparkContext.broadcast(ranks)
+    return _with_codec(tokens.select("doc_id", "ids"), ranks, _decoded,
+                       "doc_id long, ids array<int>, text binary")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec.of(model.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(codec.decode(part.column("ids")), pa.binary())],
-                    ["doc_id", "ids", "text"])
 
-    return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text binary")
+def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """Both steps in one pass, for checks: doc_id, ids and the text decoded from them."""
+    return _with_codec(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ranks,
+                       lambda codec, part: _decoded(codec, _encoded(codec, part)),
+                       "doc_id long, ids array<int>, text binary")

@@ -59,8 +59,7 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Number and hash of every text's token ids and hash of what they decode to."""
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    return bpe.encode_and_decode(docs, ranks).select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
 

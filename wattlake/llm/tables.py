@@ -1,4 +1,4 @@
-"""Helpers the operators share: stored intermediates and Arrow text slices."""
+"""Helpers the operators share: stored intermediates, text slices, remembered words."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from wattlake.session import fresh_folder
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -26,7 +26,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about eight megabytes of text each.
+    """Cut a batch into runs of rows with about two megabytes of text each.
 
     A row is never cut, so one longer text forms a slice of its own.
     """
@@ -38,3 +38,23 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
     cuts = np.flatnonzero(np.diff(piece)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
         yield batch.slice(start, end - start)
+
+
+class Remembered:
+    """Results for words a worker has met, within a bounded number of them.
+
+    When there are too many, those that were not asked for again are forgotten.
+    """
+
+    def __init__(self, limit: int) -> None:
+        self.limit = limit
+        self.known: dict[str, bytes] = {}
+        self._again: set[str] = set()
+
+    def missing(self, wanted: set[str]) -> list[str]:
+        """The wanted words without a result."""
+        self._again |= wanted & self.known.keys()
+        if len(self.known) > self.limit:
+            self.known = {word: self.known[word] for word in self._again}
+            self._again = set()
+        return list(wanted - self.known.keys())

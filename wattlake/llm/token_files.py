@@ -26,18 +26,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wattlake.llm.tables import stored, text_slices
+from wattlake.llm.tables import Remembered, stored, text_slices
 
 MAGIC = b"WLTP"
 HEADER = struct.Struct("<4sHHIQQ")
 TAIL = struct.Struct("<QQ")
 BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 21
-CACHED_PIECES = 500_000
-# Unicode white space.  Tokens never reach from a character that is not white
-# space into following white space, so a text can be encoded piece by piece.
+CACHED_PIECES = 400_000
+JOINED_PIECES = 1000
+# Tokens never reach from another character into the white space (by Unicode)
+# after it, nor from a letter into a full stop or comma.  A text can therefore
+# be encoded in pieces that are cut there.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+PIECE = re.compile(f"[{SPACE}]*(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,])|[^{SPACE}]+)|[{SPACE}]+")
 
 
 def _planes(ids: np.ndarray, plane_bits: int) -> np.ndarray:
@@ -97,7 +99,11 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        # Each character of a byte-level token stands for one byte.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
+        self.pieces = Remembered(CACHED_PIECES)
 
     @classmethod
     def of(cls, tokenizer_json: str) -> PieceEncoder:
@@ -106,15 +112,28 @@ class PieceEncoder:
             cls._open[tokenizer_json] = cls(tokenizer_json)
         return cls._open[tokenizer_json]
 
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(found.ids, "<u4")
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode pieces.  Those that begin with a space and end without one are
+        encoded many at a time, as one text, and told apart by their bytes."""
+        words = [p for p in new if p[0] == " " and not p[-1].isspace()]
+        others = [p for p in new if p[0] != " " or p[-1].isspace()]
+        self.pieces.known.update((p, ids.tobytes()) for p, ids in zip(others, self._ids(others)))
+        groups = [words[i:i + JOINED_PIECES] for i in range(0, len(words), JOINED_PIECES)]
+        for group, ids in zip(groups, self._ids(["".join(g) for g in groups])):
+            ends = np.searchsorted(np.cumsum(self.token_bytes[ids]),
+                                   np.cumsum([len(p.encode()) for p in group])) + 1
+            data, cuts = ids.tobytes(), (4 * ends).tolist()
+            self.pieces.known.update((p, data[a:b]) for p, a, b in zip(group, [0, *cuts], cuts))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
         pieces = [PIECE.findall(t) for t in texts]
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        new = list(set().union(*pieces).difference(self.known))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        known = self.known.__getitem__
+        self._learn(self.pieces.missing(set().union(*pieces)))
+        known = self.pieces.known.__getitem__
         return [b"".join(map(known, p)) for p in pieces]
 
 
