@@ -209,7 +209,9 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     parts = files.groupBy("part").agg(F.sum("n_ids").alias("ids"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = parts.select("part", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("base"))
+    # One row per part, stored so that its small size is known and no payload is shuffled.
+    bases = stored(parts.select("part", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("base")),
+                   "token-file-bases")
     return (files.join(bases, "part").select((F.col("base") + F.col("first_id")).alias("start"), "payload")
             .mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary"))
 
