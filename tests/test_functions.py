@@ -4,6 +4,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from wattlake.functions import exact_mean, exact_sum, stable_key
+from wattlake.functions.decode import decode_json_object
+from wattlake.functions.times import parse_event_time
 
 AWKWARD = [None, "", "|", "~", "1:a", "a", "a|", "|a", "2:ab", ":", "~|~", "ab"]
 
@@ -29,3 +31,19 @@ def test_exact_sum_and_mean_ignore_row_order(spark):
         row = df.agg(exact_sum(F.col("x")).alias("s"), exact_mean(F.col("x")).alias("m")).first()
         assert row.s == float(total)
         assert abs(row.m - float(total / count)) <= 1e-15
+
+
+def test_only_whole_json_objects_are_decoded(spark):
+    # Made-up bodies, most of them broken on purpose.
+    good = ['{"a":"x","n":1.5}', ' {"n":NaN,"a":null} ', '{"a":"x","n":"hot"}']
+    bad = ['{"a":"x"} junk', '{"a":"x"}{"a":"y"}', '{"a":"x"},{"a":"y"}', "{'a':'x'}", '[{"a":"x"}]', '{"a":', "", "null"]
+    rows = spark.createDataFrame([(i, bytearray(b.encode())) for i, b in enumerate(good + bad)], "i int, value binary")
+    got = rows.select("i", decode_json_object(rows["value"], "a string, n double").alias("d")).select("i", "d.a", "d.n")
+    found = {r["i"]: (r["a"], str(r["n"])) for r in got.collect()}
+    assert [found[i] for i in range(3)] == [("x", "1.5"), (None, "nan"), ("x", "None")]
+    assert all(found[i] == (None, "None") for i in range(3, len(found)))
+
+
+def test_event_time_must_end_with_its_text(spark):
+    rows = spark.createDataFrame([("2026-03-01T00:00:00Z\n",), ("2026-03-01T00:00:00Z",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_event_time(rows["t"])).collect()] == [True, False]

@@ -28,40 +28,38 @@ def test_in_set_is_exact_text(spark):
 
 
 def fleet(spark):
-    # The small three-site fleet: 3 sites, 6 buildings, 12 assets.
-    layout = {("site-001", "bldg-1"): [101, 102], ("site-001", "bldg-2"): [201, 202, 203],
-              ("site-002", "bldg-3"): [301], ("site-003", "bldg-4"): [401, 402],
-              ("site-003", "bldg-5"): [501], ("site-003", "bldg-6"): [601, 602, 603]}
-    rows = [(s, b, f"asset-{a}") for (s, b), assets in layout.items() for a in assets]
-    rows += [rows[0], ("site-003", "bldg-7", None)]  # a repeated row and an empty building
+    layout = {("north", "hall-a"): ["fan-1", "fan-2"], ("north", "hall-b"): ["pump-1"],
+              ("south", "mill"): ["fan-3", "boiler-1", "boiler-2", "boiler-3"]}
+    rows = [(s, b, a) for (s, b), assets in layout.items() for a in assets]
+    rows += [rows[0], ("south", "shed", None)]  # a repeated row and an empty building
     return spark.createDataFrame(rows, "site_id string, building_id string, asset_id string")
 
 
 def test_hierarchy_counts_and_depths(spark):
     placements = fleet(spark)
-    dim_asset = spark.createDataFrame([("asset-101", "AHU")], "asset_id string, asset_type string")
+    dim_asset = spark.createDataFrame([("fan-1", "AHU")], "asset_id string, asset_type string")
     vertices = hierarchy.hierarchy_vertices(placements, dim_asset).collect()
     edges = hierarchy.hierarchy_edges(placements).collect()
-    assert len(vertices) == 22 and len(edges) == 19
-    assert {v.type for v in vertices if v.id == "asset-101"} == {"AHU"}
+    assert len(vertices) == 13 and len(edges) == 11
+    assert {v.type for v in vertices if v.id == "fan-1"} == {"AHU"}
     ancestors = {(r.id, r.ancestor): r.depth
                  for r in hierarchy.hierarchy_ancestors(placements).collect()}
-    assert ancestors[("asset-101", "bldg-1")] == 1 and ancestors[("asset-101", "site-001")] == 2
-    assert len(ancestors) == 12 * 2 + 7
+    assert ancestors[("fan-1", "hall-a")] == 1 and ancestors[("fan-1", "north")] == 2
+    assert len(ancestors) == 7 * 2 + 4
 
 
 def test_rollup_site_equals_sum_of_buildings(spark):
     placements = fleet(spark)
     dim_asset = spark.createDataFrame([], "asset_id string, asset_type string")
     energy = spark.createDataFrame(
-        [("asset-101", Decimal("1.50")), ("asset-202", Decimal("2.25")),
-         ("asset-999", Decimal("7.00")), ("asset-301", None)],
+        [("fan-1", Decimal("1.50")), ("pump-1", Decimal("2.25")),
+         ("fan-9", Decimal("7.00")), ("boiler-1", None)],
         "asset_id string, energy_kwh decimal(10,2)")
     got = {(r.label, r.id): r.energy for r in
            hierarchy.hierarchy_energy_rollup(placements, dim_asset, energy).collect()}
-    assert got[("Site", "site-001")] == Decimal("3.75")
-    assert got[("Building", "bldg-1")] + got[("Building", "bldg-2")] == Decimal("3.75")
-    assert got[("Asset", "asset-301")] is None and got[("Site", "site-002")] is None
+    assert got[("Site", "north")] == Decimal("3.75")
+    assert got[("Building", "hall-a")] + got[("Building", "hall-b")] == Decimal("3.75")
+    assert got[("Asset", "boiler-1")] is None and got[("Site", "south")] is None
 
 
 def test_constraint_audit_counts(spark):

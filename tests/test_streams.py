@@ -66,21 +66,32 @@ def test_refresh_cycle_is_idempotent(spark, scratch):
     assert 202603030007 in {r.time_id for r in times}
 
 
-def test_bounded_replay_state_still_drops_copies(spark, scratch):
+def test_copies_are_dropped_and_late_messages_kept(spark, scratch):
     from wattlake.streaming.medallion import start_bronze_stream
 
     paths = MedallionPaths.under(f"{scratch}/input", scratch)
     t0 = datetime(2026, 3, 1, 10, 0)
     bodies = [reading("2026-03-01T10:05:00Z", 100.0), reading("2026-03-01T10:06:00Z", 100.0)]
     deliver(spark, paths.telemetry_log, bodies, 0, t0)
-    start_bronze_stream(spark, paths, available_now=True,
-                        replay_horizon="7 days").awaitTermination()
+    start_bronze_stream(spark, paths, available_now=True).awaitTermination()
     deliver(spark, paths.telemetry_log, bodies[:1], 0, t0)  # a replayed copy
-    deliver(spark, paths.telemetry_log, [reading("2026-03-02T10:00:00Z", 5.0)], 2,
-            t0 + timedelta(days=1))
-    start_bronze_stream(spark, paths, available_now=True,
-                        replay_horizon="7 days").awaitTermination()
-    assert spark.read.parquet(paths.bronze).count() == 3
+    deliver(spark, paths.telemetry_log, [reading("2026-03-02T10:00:00Z", 5.0)], 2, t0 + timedelta(days=20))
+    deliver(spark, paths.telemetry_log, [reading("2026-03-01T10:07:00Z", 5.0)], 3, t0)  # 20 days late
+    start_bronze_stream(spark, paths, available_now=True).awaitTermination()
+    assert spark.read.parquet(paths.bronze).count() == 4
+
+
+def test_reports_see_rows_added_later_and_years_long_past(spark, data_root, scratch):
+    from wattlake.plans import queries
+
+    folder = f"{data_root}/sf0.001"
+    for name in ("telemetry_log", "event_log", "metadata_log", "placements", "sites"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{scratch}/copy/{name}.parquet")
+    before = queries.telemetry_quality_check(spark, f"{scratch}/copy").first().element_count
+    extra = log_frame(spark, [reading("0001-01-01T00:00:00Z", 5.0)], first_offset=10 ** 9)
+    extra.write.mode("append").parquet(f"{scratch}/copy/telemetry_log.parquet")
+    assert queries.telemetry_quality_check(spark, f"{scratch}/copy").first().element_count == before + 1
+    assert queries.site_avg_daily_energy(spark, f"{scratch}/copy").count() > 0
 
 
 def test_backfill_rerun_leaves_bronze_unchanged(spark, data_root):

@@ -13,10 +13,10 @@ Spark master when the job is not launched by spark-submit.
 from __future__ import annotations
 
 import argparse
+from datetime import datetime, timezone
 
 from wattlake.plans import queries
 from wattlake.plans.lakehouse import Lakehouse, build_lakehouse
-from wattlake.schemas import DEFAULT_AS_OF
 from wattlake.session import build_session
 from wattlake.sources.logs import table_path
 from wattlake.streaming.medallion import MedallionPaths, ensure_streams
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master)
     if args.command == "build":
-        build_lakehouse(spark, args.raw_dir, args.root, DEFAULT_AS_OF)
+        build_lakehouse(spark, args.raw_dir, args.root, datetime.now(timezone.utc))
     elif args.command == "report":
         getattr(queries, args.name)(spark, args.raw_dir).show(args.rows, truncate=False)
     else:
@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
             ensure_streams(spark, paths)
             spark.streams.awaitAnyTermination()
         else:
-            lake = Lakehouse(spark, args.root, args.raw_dir, DEFAULT_AS_OF)
+            lake = Lakehouse(spark, args.root, args.raw_dir, datetime.now(timezone.utc))
             gold_refresh_cycle(spark, lake, paths).show(5)
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MARK = "wattlake_end_of_body"
 
 
 def decode_json_object(value: Column, ddl: str) -> Column:
@@ -13,8 +16,8 @@ def decode_json_object(value: Column, ddl: str) -> Column:
     A field that is missing, JSON null or of the wrong JSON type is null while
     the other fields keep their values; a number in a text field keeps its
     text; the bare token NaN is NaN.  A body that is not a JSON object
-    (malformed, truncated, empty, an array) or not valid UTF-8 yields a struct
-    whose fields are all null.  The row itself is never dropped.
+    (malformed, truncated, empty, an array) or not valid UTF-8 yields nulls
+    for all fields.  The row itself is never dropped.
 
     Two cases follow Spark's JSON reader rather than strict typing: the texts
     "NaN" and "Infinity" in a number field read as those numbers, and a
@@ -22,4 +25,11 @@ def decode_json_object(value: Column, ddl: str) -> Column:
     """
     text = value.cast("string")
     utf8 = F.when(F.is_valid_utf8(text), text)
-    return F.from_json(utf8, ddl, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    # The reader stops after the first object, so what follows a body would go
+    # unseen.  Between a bracket and a mark of our own, it breaks the array.
+    marked = F.concat(F.lit("["), utf8, F.lit(f',{{"{MARK}":true}}]'))
+    schema = T.ArrayType(T.StructType.fromDDL(ddl).add(MARK, T.BooleanType()))
+    parsed = F.from_json(marked, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true",
+                                          "allowSingleQuotes": "false"})
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & p[1][MARK])
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))

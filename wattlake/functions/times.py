@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # Accepted event-time text: date, 'T' or space, time, optional fraction of up
 # to six digits, optional zone 'Z' or +-HH:mm.  Anything else is unparseable.
 EVENT_TIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 )
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_event_time(text: Column) -> Column:

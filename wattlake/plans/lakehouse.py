@@ -19,7 +19,7 @@ import threading
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from wattlake.operators import gold as gold_ops
 from wattlake.operators import silver as silver_ops
 from wattlake.operators import warehouse as wh
 from wattlake.schemas import (
-    BRONZE_SCHEMA, DEFAULT_AS_OF, HOURLY_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_COLUMNS,
+    BRONZE_SCHEMA, HOURLY_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_COLUMNS,
 )
 from wattlake.sources.logs import read_topic_log, table_path
 from wattlake.sources.tables import overwrite_table, read_table
@@ -63,7 +63,7 @@ class Lakehouse:
     spark: SparkSession
     root: str
     raw_dir: str
-    as_of: datetime = DEFAULT_AS_OF
+    as_of: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
     on_demand: bool = False
     fmt: str = "parquet"
     _built: set = field(default_factory=set, repr=False)
@@ -128,7 +128,7 @@ class StarTables(Mapping):
 
 def time_of_key(time_id: str = "time_id"):
     """The instant named by a yyyyMMddHHmm key."""
-    return F.to_timestamp(F.col(time_id).cast("string"), "yyyyMMddHHmm")
+    return F.to_timestamp(F.lpad(F.col(time_id).cast("string"), 12, "0"), "yyyyMMddHHmm")
 
 
 def _dim_time_of_facts(lake: Lakehouse) -> DataFrame:
@@ -202,14 +202,14 @@ def build_star(lake: Lakehouse) -> StarTables:
 
 
 def build_lakehouse(spark: SparkSession, raw_dir: str, root: str,
-                    as_of: datetime = DEFAULT_AS_OF) -> Lakehouse:
+                    as_of: datetime | None = None) -> Lakehouse:
     """Run the whole batch pipeline from ``raw_dir`` into ``root``.
 
     The register and event tables do not depend on telemetry, so their jobs
     are submitted from a second thread while the telemetry chain runs; Spark
     schedules the two job streams side by side on the same executors.
     """
-    lake = Lakehouse(spark, root, raw_dir, as_of)
+    lake = Lakehouse(spark, root, raw_dir, as_of or datetime.now(timezone.utc))
     with ThreadPoolExecutor(max_workers=1) as pool:
         side = pool.submit(build_registers_and_events, lake)
         build_bronze(lake)

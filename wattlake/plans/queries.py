@@ -22,12 +22,14 @@ from wattlake.operators.constraints import constraint_audit
 from wattlake.plans.lakehouse import Lakehouse, build_lakehouse
 from wattlake.schemas import DEFAULT_AS_OF
 from wattlake.session import fresh_folder, pin_utc
+from wattlake.sources.logs import table_path
 
 AS_OF = DEFAULT_AS_OF
 SITE_ID = "site-001"
 ASSET_ID = "asset-0000001"
 
-_lakes: dict[str, Lakehouse] = {}
+_lakes: dict[str, tuple[tuple[str, ...], Lakehouse]] = {}
+RAW_TABLES = ["telemetry_log", "event_log", "metadata_log", "placements", "sites"]
 _lakes_lock = threading.Lock()
 
 
@@ -35,13 +37,17 @@ def lakehouse_for(spark: SparkSession, data_dir: str, build_all: bool = False) -
     """The lakehouse of ``data_dir`` in this process.
 
     Each table is built the first time a job reads it, together with the
-    tables it depends on, and reused afterwards; ``build_all`` runs the whole
+    tables it depends on, and reused until an input table gets new files; ``build_all`` runs the whole
     pipeline at once.
     """
     pin_utc(spark)
     key = data_dir.rstrip("/")
+    # New files in any raw table mean a new lakehouse.
+    files = tuple(sorted(f for name in RAW_TABLES
+                         for f in spark.read.parquet(table_path(key, name)).inputFiles()))
     with _lakes_lock:
-        lake = _lakes.get(key)
+        seen, lake = _lakes.get(key, (None, None))
+        lake = lake if seen == files else None
         if lake is None:
             root = fresh_folder(spark, "lakehouse")
             if build_all:
@@ -49,7 +55,7 @@ def lakehouse_for(spark: SparkSession, data_dir: str, build_all: bool = False) -
                 lake.on_demand = True
             else:
                 lake = Lakehouse(spark, root, key, AS_OF, on_demand=True)
-            _lakes[key] = lake
+            _lakes[key] = files, lake
         lake.spark = spark
         return lake
 

@@ -112,7 +112,8 @@ HOURLY_SCHEMA = T.StructType([
 # Operating modes a reading may report (exact text).
 OPERATING_MODES = ["Normal", "Idle", "Maintenance", "Fault"]
 
-# The reporting clock used when a caller gives none.
+# The reporting clock of the ready-made jobs and reports in ``plans``; everything
+# else goes by the current time unless told otherwise.
 DEFAULT_AS_OF = datetime(2026, 3, 28, 12, 0, 0, tzinfo=timezone.utc)
 
 

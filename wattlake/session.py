@@ -63,6 +63,8 @@ def shared_folder(spark: SparkSession) -> str:
             return current.rstrip("/")
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             configured = tempfile.mkdtemp(prefix="wattlake-checkpoints-")
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")

@@ -24,7 +24,6 @@ from wattlake.sources.logs import stream_topic_log
 from wattlake.sources.tables import append_stream, stream_table
 
 BRONZE_TRIGGER = "10 seconds"
-WRITERS_PER_DATE = 4
 SILVER_TRIGGER = "30 seconds"
 
 
@@ -57,29 +56,23 @@ def start_bronze_stream(spark: SparkSession, paths: MedallionPaths,
                         trigger: str = BRONZE_TRIGGER, available_now: bool = False,
                         max_files_per_trigger: int | None = None,
                         query_name: str | None = None,
-                        replay_horizon: str | None = None,
-                        source: DataFrame | None = None) -> StreamingQuery:
+                        source: DataFrame | None = None,
+                        exactly_once: bool = False) -> StreamingQuery:
     """Start the bronze stream.
 
     The stream reads the stored log at ``paths.telemetry_log`` unless
     ``source`` gives another streaming log, such as ``kafka_topic_stream``.
 
-    By default every message key ever seen stays in the state store, so a
-    replayed record is dropped however late it comes.  ``replay_horizon``
-    (e.g. ``"7 days"``, the broker's retention) bounds that state with a
-    watermark on arrival time: replayed copies carry their original arrival
-    time, so a copy older than the horizon is dropped as late, and keys older
-    than the horizon leave the state.
+    Every message key seen in a stored log stays in the state store, so a
+    replayed record is dropped and a late message kept, however late they come.
+    A checkpointed ``source`` that delivers each record once, such as a broker's
+    topic, needs no such state: pass it with ``exactly_once``.
     """
     query_name = query_name or paths.query_name("bronze")
     log = source if source is not None else stream_topic_log(
         spark, paths.telemetry_log, max_files_per_trigger, spread=paths.spread_log)
-    if replay_horizon:
-        decoded = flag_validity(decode_telemetry(log.withWatermark("arrival_ts", replay_horizon)))
-        rows = (decoded.dropDuplicatesWithinWatermark(["topic_partition", "topic_offset"])
-                .select(*SOURCE_COLUMNS, *BRONZE_COLUMNS))
-    else:
-        rows = bronze_rows(log)
+    rows = (flag_validity(decode_telemetry(log)).select(*SOURCE_COLUMNS, *BRONZE_COLUMNS)
+            if exactly_once else bronze_rows(log))
     return append_stream(rows, paths.bronze, f"{paths.checkpoints}/bronze",
                          trigger=trigger, available_now=available_now, query_name=query_name)
 
@@ -87,14 +80,18 @@ def start_bronze_stream(spark: SparkSession, paths: MedallionPaths,
 def start_silver_stream(spark: SparkSession, paths: MedallionPaths,
                         trigger: str = SILVER_TRIGGER, available_now: bool = False,
                         max_files_per_trigger: int | None = None,
-                        query_name: str | None = None) -> StreamingQuery:
+                        query_name: str | None = None,
+                        writers_per_date: int | None = None) -> StreamingQuery:
+    """Start the silver stream; each date of a micro-batch is written by up to
+    ``writers_per_date`` tasks, by default as many as the cluster runs at once."""
     query_name = query_name or paths.query_name("silver")
+    writers = writers_per_date or spark.sparkContext.defaultParallelism
     bronze = stream_table(spark, paths.bronze, BRONZE_SCHEMA, max_files_per_trigger)
     # Group each micro-batch by date before the date-partitioned sink, so a
     # batch writes a few files per date instead of one per task and date; a
-    # hash of the message key spreads each date over WRITERS_PER_DATE tasks,
+    # hash of the message key spreads each date over its writers,
     # so a backlog of one date never lands in a single task.
-    salt = F.pmod(F.xxhash64("topic_partition", "topic_offset"), F.lit(WRITERS_PER_DATE))
+    salt = F.pmod(F.xxhash64("topic_partition", "topic_offset"), F.lit(writers))
     silver = silver_rows(bronze).repartition(F.col("date"), salt)
     return append_stream(silver, paths.silver, f"{paths.checkpoints}/silver",
                          trigger=trigger, available_now=available_now, query_name=query_name,
