@@ -54,6 +54,11 @@ def test_tree_search_equals_brute_force(spark):
     split = vectors.search_blocks(clean, clean.where("vec_id % 20 = 0"), tree_search.tree_searcher(20, leaf_rows=16),
                                   20, "long", shard_rows=200, block_rows=20)
     assert found(split.collect()) == expected
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert found(split.select("*").collect()) == expected
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_tree_search_is_exact_for_large_numbers(spark):

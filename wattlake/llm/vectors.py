@@ -42,10 +42,10 @@ def search_blocks(vectors: DataFrame, queries: DataFrame, search: Searcher, k: i
     """
     shards = max(1, -(-vectors.count() // shard_rows))
     blocks = max(1, -(-queries.count() // block_rows))
-    # Only the pairing of shards with blocks grows with both.
-    left = (vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+    # Both sides need keys of one type, or equal keys would go to different tasks.
+    left = (vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    right = (queries.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)))
+    right = (queries.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int"))
              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
 
     def run(data: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
