@@ -47,6 +47,23 @@ def test_bare_nan_and_integers(spark):
     assert math.isnan(row.power_consumption) and row.humidity == 40.0
 
 
+def test_values_of_another_json_type_are_null(spark):
+    # Bodies made up for the test: each value has the wrong type for its field.
+    bodies = [reading(temperature="NaN", humidity="Infinity"),
+              reading(temperature="NaN").replace('"humidity": 40.0', '"humidity": NaN'),
+              reading(operating_mode=True, sensor_id={"x": 1}, building_id=[1]),
+              reading(operating_mode="true", sensor_id="{x}", building_id="[1]"),
+              reading(site_id=False),
+              reading(operating_mode=7)]
+    rows = bronze_rows(log_frame(spark, bodies)).orderBy("topic_offset").collect()
+    assert rows[0].temperature is None and rows[0].humidity is None and rows[0].pressure == 1013.25
+    assert rows[1].temperature is None and math.isnan(rows[1].humidity)
+    assert (rows[2].operating_mode, rows[2].sensor_id, rows[2].building_id) == (None, None, None)
+    assert (rows[3].operating_mode, rows[3].sensor_id, rows[3].building_id) == ("true", "{x}", "[1]")
+    assert rows[4].site_id is None and not rows[4].is_valid
+    assert rows[5].operating_mode == "7" and rows[5].is_valid
+
+
 def test_replayed_records_collapse_but_resent_bodies_count(spark):
     body = reading()
     log = log_frame(spark, [body, body])          # offsets 0 and 1: a re-sent body

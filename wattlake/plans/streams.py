@@ -4,9 +4,8 @@
 Each run works in a fresh folder under the session's checkpoint directory.
 Streams use the ``availableNow`` trigger: they process everything available
 in one or more micro-batches, commit, and stop; deployed, the same start
-functions run with their processing-time triggers.  Aggregating streams read
-silver a few files per micro-batch, so their state is carried across several
-batches exactly as it is when data trickles in.
+functions run with their processing-time triggers.  A backlog is taken as one
+micro-batch, so the number of batches does not grow with the data.
 """
 
 from __future__ import annotations
@@ -26,16 +25,12 @@ from wattlake.streaming.medallion import (
 from wattlake.session import fresh_folder, pin_utc
 
 AS_OF = DEFAULT_AS_OF
-FILES_PER_BATCH = 40
 
 
 def _medallion(spark: SparkSession, data_dir: str, job: str) -> tuple[MedallionPaths, str]:
     pin_utc(spark)
     root = fresh_folder(spark, job)
-    # The stored log is one file: spread it so decoding uses every core.
-    paths = MedallionPaths.under(table_path(data_dir.rstrip("/"), "telemetry_log"), root,
-                                 spread_log=True)
-    return paths, root
+    return MedallionPaths.under(table_path(data_dir.rstrip("/"), "telemetry_log"), root), root
 
 
 def _lake(spark: SparkSession, data_dir: str, root: str) -> Lakehouse:
@@ -62,7 +57,7 @@ def _gold_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     out = f"{root}/gold/{name}"
     aggregates.start_gold_aggregate(
         spark, name, paths.silver, out, f"{paths.checkpoints}/gold_{name}",
-        available_now=True, max_files_per_trigger=FILES_PER_BATCH).awaitTermination()
+        available_now=True).awaitTermination()
     return aggregates.read_gold_aggregate(spark, name, out)
 
 
@@ -84,8 +79,7 @@ def streaming_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     start_bronze_stream(spark, paths, available_now=True).awaitTermination()
     out = f"{root}/quality_counts"
     aggregates.start_quality_counts(
-        spark, paths.bronze, out, f"{paths.checkpoints}/quality", available_now=True,
-        max_files_per_trigger=FILES_PER_BATCH).awaitTermination()
+        spark, paths.bronze, out, f"{paths.checkpoints}/quality", available_now=True).awaitTermination()
     return aggregates.read_quality_report(spark, out)
 
 
@@ -100,7 +94,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     def refresh_batch(increment: DataFrame, batch_id: int) -> None:
         refresh.refresh_touched_dates(lake.table("silver"), increment, hourly_path, AS_OF)
 
-    increments = stream_table(spark, paths.silver, SILVER_SCHEMA, FILES_PER_BATCH)
+    increments = stream_table(spark, paths.silver, SILVER_SCHEMA)
     (increments.writeStream.foreachBatch(refresh_batch)
      .option("checkpointLocation", f"{paths.checkpoints}/gold_incremental")
      .trigger(availableNow=True).start().awaitTermination())
