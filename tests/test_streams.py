@@ -6,7 +6,7 @@ from tests.conftest import log_frame
 from wattlake.operators.silver import silver_view
 from wattlake.plans.lakehouse import Lakehouse
 from wattlake.streaming import aggregates, refresh
-from wattlake.streaming.medallion import MedallionPaths, ensure_streams
+from wattlake.streaming.medallion import MedallionPaths, await_caught_up, ensure_streams
 
 AS_OF = datetime(2026, 3, 28, 12, 0, 0)
 
@@ -107,6 +107,16 @@ def test_backfill_rerun_leaves_bronze_unchanged(spark, data_root):
     assert len(again) == len(first) and Counter(map(repr, again)) == Counter(map(repr, first))
 
 
+def test_waiting_for_a_stream_ends_while_data_keeps_arriving(spark):
+    endless = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 10).load()
+    query = endless.writeStream.format("noop").start()
+    try:
+        await_caught_up(query)
+        assert query.isActive and query.lastProgress["numInputRows"] == 10
+    finally:
+        query.stop()
+
+
 def test_refresh_waits_for_a_running_stream_without_stopping_it(spark, scratch):
     from wattlake.streaming.medallion import running, start_bronze_stream, stop_streams
 

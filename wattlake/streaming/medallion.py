@@ -11,7 +11,9 @@ batch ended: nothing is lost or repeated.
 from __future__ import annotations
 
 import hashlib
+import threading
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from wattlake.sources.tables import append_stream, stream_table
 
 BRONZE_TRIGGER = "10 seconds"
 SILVER_TRIGGER = "30 seconds"
+POLL_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -105,6 +108,26 @@ def running(spark: SparkSession, name: str) -> StreamingQuery | None:
     return None
 
 
+def await_caught_up(query: StreamingQuery) -> None:
+    """Return once a running stream has taken in what had arrived before the call.
+
+    That is when it finds no new data, or when a micro-batch that began after
+    the call has ended; so the wait ends even if data never stops arriving.  A
+    stream that limits its micro-batches may then have some of it still ahead.
+    """
+    called = datetime.now(timezone.utc)
+    idle = threading.Thread(target=query.processAllAvailable, daemon=True)
+    idle.start()
+    while idle.is_alive():
+        idle.join(POLL_SECONDS)
+        last = query.lastProgress
+        if last and datetime.fromisoformat(last["timestamp"]) > called:
+            break
+    error = query.exception()
+    if error:
+        raise error
+
+
 def ensure_streams(spark: SparkSession, paths: MedallionPaths, available_now: bool = False,
                    ) -> list[StreamingQuery]:
     """Start the bronze and silver streams unless they are already running.
@@ -113,7 +136,8 @@ def ensure_streams(spark: SparkSession, paths: MedallionPaths, available_now: bo
     input available now: a stream it starts runs with the available-now
     trigger and is awaited; a stream already running (for example with its
     processing-time trigger) is left running and waited on until it has
-    caught up.  Bronze is settled before silver, so silver sees all of it.
+    caught up with the moment of the call.  Bronze is settled before silver,
+    so silver sees all of it.
     """
     started = []
     for stream, start in (("bronze", start_bronze_stream), ("silver", start_silver_stream)):
@@ -124,7 +148,7 @@ def ensure_streams(spark: SparkSession, paths: MedallionPaths, available_now: bo
             if available_now:
                 query.awaitTermination()
         elif available_now:
-            query.processAllAvailable()
+            await_caught_up(query)
     return started
 
 
