@@ -5,21 +5,20 @@ from wattlake.llm import line_dedup
 
 
 def slow_removal(texts, min_words):
-    """Lines to delete: those in a shortest run of at least ``min_words`` words
-    that also stands earlier, found by looking at all windows of all texts."""
+    """Lines to delete: those in any run of at least ``min_words`` words that
+    also stands earlier, found by looking at all runs of all texts."""
     first, removed = {}, {}
     for doc, text in enumerate(texts):
         lines = (text or "").split("\n")
-        for start, line in enumerate(lines):
-            end, words = start, len(line.split())
-            while line.split() and words < min_words and end + 1 < len(lines):
-                end += 1
+        for start in range(len(lines)):
+            words = 0
+            for end in range(start, len(lines)):
                 words += len(lines[end].split())
-            if words < min_words:
-                continue
-            where = first.setdefault(tuple(lines[start:end + 1]), (doc, end))
-            if where != (doc, end) and (where[0] != doc or start > where[1]):
-                removed.setdefault(doc, set()).update(range(start, end + 1))
+                if words < min_words:
+                    continue
+                where = first.setdefault(tuple(lines[start:end + 1]), (doc, end))
+                if where[0] != doc or start > where[1]:
+                    removed.setdefault(doc, set()).update(range(start, end + 1))
     return removed
 
 
@@ -48,7 +47,25 @@ def test_long_passages_go_and_short_lines_stay(spark, documents):
     passage = " ".join(f"word{i}" for i in range(60))
     texts = [f"one\n{passage}\nlicence", f"two\n{passage}\nlicence", f"three\nlicence"]
     rows = line_dedup.drop_repeated_lines(documents(texts)).orderBy("doc_id").collect()
-    assert [r["text"] for r in rows] == [texts[0], "two\nlicence", texts[2]]
+    assert [r["text"] for r in rows] == [texts[0], "two", texts[2]]
+
+
+def test_nothing_is_left_of_a_copy(spark, documents):
+    def line(name, words):
+        return " ".join(f"{name}{i}" for i in range(words))
+
+    texts = ["\n".join([line("a", 45), line("b", 5), line("c", 84), line("d", 6)]),
+             "\n".join(["", line("e", 3), "", line("f", 30), "", line("g", 2), "", ""]),
+             "\n".join(line(name, 9) for name in "hijk")]
+    rows = line_dedup.drop_repeated_lines(documents(texts + texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == texts + [""] * 3
+
+
+def test_long_stretches_of_blank_lines(spark, documents):
+    text = "word " * 30 + "\n" * 5_000 + "other " * 30
+    rows = line_dedup.drop_repeated_lines(documents([text, text])).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [text, ""]
+    assert rows[1]["removed_lines"] == list(range(5_001))
 
 
 def test_odd_rows_and_an_empty_table(spark, documents):

@@ -15,32 +15,50 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.llm.tables import stored
 
 MIN_WORDS = 25
+# Odd, so that it has an inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
 
 
-def line_windows(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, int, int]]:
-    """(mark, first line, last line, content hash) of every window of a text.
+def line_windows(text: str, min_words: int = MIN_WORDS) -> np.ndarray:
+    """Rows of (mark, first line, last line, content hash), one per window of a text.
 
-    A window starts at a line with words and ends with the first line that
-    brings it to ``min_words`` words.
+    For every line there is the shortest window of at least ``min_words`` words
+    that starts with it and the shortest that ends with it, so the windows inside
+    a run of lines cover the run to both ends.
     """
     lines = text.encode("utf-8", "surrogatepass").split(b"\n")
-    words = np.cumsum([0] + [len(x.split()) for x in lines])
+    counts = np.array([len(x.split()) for x in lines])
+    words = np.append(0, np.cumsum(counts))
     if words[-1] < min_words:
-        return []
-    hashes = np.array([xxhash.xxh64_intdigest(x) >> 1 for x in lines], dtype=np.int64)
+        return np.empty((0, 4), np.int64)
+    each = np.arange(len(lines))
     ends = np.searchsorted(words, words[:-1] + min_words) - 1
-    found = []
-    for start in np.flatnonzero((ends < len(lines)) & (np.diff(words) > 0)).tolist():
-        end = int(ends[start])
-        inside = hashes[start:end + 1]
-        found.append((int(inside.min()), start, end, xxhash.xxh64_intdigest(inside.tobytes()) >> 1))
-    return found
+    starts = np.searchsorted(words, words[1:] - min_words, side="right") - 1
+    forward = ends < len(lines)
+    backward = (starts >= 0) & (ends[starts] != each)
+    first = np.concatenate([each[forward], starts[backward]])
+    last = np.concatenate([ends[forward], each[backward]])
+
+    # A window's content hash is a difference of running sums, so its cost does
+    # not depend on how many lines, such as blank ones, the window spans.
+    hashes = np.array([xxhash.xxh64_intdigest(x) for x in lines], dtype=np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(hashes * _powers(BASE, len(lines))))
+    content = (sums[last + 1] - sums[first]) * _powers(pow(BASE, -1, 1 << 64), len(lines))[first]
+    filled = np.append(0, np.cumsum(counts > 0))
+    bounds = np.column_stack([filled[first], filled[last + 1]]).ravel()
+    mark = np.minimum.reduceat(np.append(hashes[counts > 0], np.uint64(0)), bounds)[::2]
+    return np.column_stack([mark.view(np.int64), first, last, content.view(np.int64)])
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first n powers of a base, modulo 2**64."""
+    return np.cumprod(np.append(np.uint64(1), np.full(n - 1, base, np.uint64)))
 
 
 def _mark(min_words: int):
@@ -49,10 +67,10 @@ def _mark(min_words: int):
             rows, windows = [], []
             for i, text in enumerate(batch.column("text")):
                 mine = line_windows(text.as_py(), min_words)
-                windows += mine
+                windows.append(mine)
                 rows += [i] * len(mine)
-            if windows:
-                mark, first, last, content = np.array(windows, dtype=np.int64).T
+            if rows:
+                mark, first, last, content = np.concatenate(windows).T
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(rows)), batch.column("text_key").take(pa.array(rows)),
                      *map(pa.array, (mark, first, last, content))],
@@ -94,9 +112,14 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     null and empty texts.  A document all of whose lines stand elsewhere keeps
     an empty text.  Rows with the same doc_id and text count as one document.
     """
+    before = (Window.partitionBy("doc_id", "text_key").orderBy("first_line", "last_line")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    # Windows overlap; each adds only the lines that those before it do not reach.
     removed = (repeated_runs(docs, min_words)
-               .select("doc_id", "text_key", F.explode(F.sequence("first_line", "last_line")).alias("line"))
-               .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+               .withColumn("from", F.greatest("first_line", F.max("last_line").over(before) + 1))
+               .where("from <= last_line")
+               .select("doc_id", "text_key", F.explode(F.sequence("from", "last_line")).alias("line"))
+               .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list("line")).alias("lines"))
                .select(F.col("doc_id").alias("its_id"), F.col("text_key").alias("its_key"), "lines"))
     lines = F.split("row.text", "\n", -1)
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("lines", i.cast("long"))), "\n")
