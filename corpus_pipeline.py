@@ -49,8 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token count and digests of every document taken."""
-    return queries.token_round_trip(docs, queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    """Token ids of every document taken, with their count and digests."""
+    return queries.token_round_trip(docs, queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"), with_ids=True)
 
 
 STAGES = [

@@ -57,9 +57,11 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.sample_mixture(_table(spark, data_dir, "documents"))
 
 
-def token_round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """Number and hash of every text's token ids and hash of what they decode to."""
+def token_round_trip(docs: DataFrame, ranks: bytes, with_ids: bool = False) -> DataFrame:
+    """Number and hash of every text's token ids and hash of what they decode to;
+    ``with_ids`` adds the ids themselves."""
     return bpe.encode_and_decode(docs, ranks).select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          *["ids"] * with_ids,
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
 
