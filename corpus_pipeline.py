@@ -3,17 +3,25 @@
 Stages run in order, each on all that the one before kept.  Every stage is a
 function of (spark, docs, data_dir); its result is written as Parquet and read
 again as the next one's ``docs``.
+
+A document is known by its doc_id and text together, so documents without a
+doc_id, and different texts under one doc_id, are judged one by one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.llm import language, line_dedup, mixing, queries, simhash
 from wattlake.llm.tables import stored
 
 
+def row_key() -> Column:
+    """A hash of doc_id and text, never null."""
+    return F.xxhash64("doc_id", "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any language: null, empty and letterless texts.
 
@@ -22,9 +30,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     profiles = language.learn_profiles(docs)
     if not profiles.languages:
         return docs
-    found = language.identify_languages(docs, profiles)
-    rejected = found.where(F.col("lang_pred") == language.UNDETERMINED).select(F.col("doc_id").alias("rejected"))
-    return docs.join(rejected, docs["doc_id"] == rejected["rejected"], "left_anti")
+    found = language.identify_languages(docs.select(row_key().alias("doc_id"), "text"), profiles)
+    rejected = found.where(F.col("lang_pred") == language.UNDETERMINED).select(F.col("doc_id").alias("row_key"))
+    return docs.withColumn("row_key", row_key()).join(rejected, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,17 +42,34 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept"))
-    return docs.join(kept, docs["doc_id"] == kept["kept"], "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate group.
+
+    That is the one with the smallest doc_id; one without a doc_id stays only
+    if the whole group has none.  Among different texts with that doc_id, the
+    smallest hash decides.  Rows with equal doc_id and text become one.
+    """
+    keyed = docs.withColumn("row_key", row_key())
+    groups = (simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"),
+                                      shingle_words=4, max_bits=4)
+              .groupBy(F.col("doc_id").alias("row_key")).agg(F.min("component_id").alias("component_id")))
+    kept = (keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+            .select("first.row_key"))
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take every document as often as the mix of sources asks for."""
-    copies = (mixing.sample_mixture(docs).groupBy(F.col("doc_id").alias("its"))
+    """Take every document as often as the mix of sources asks for.
+
+    A document without a doc_id is drawn by a hash of its text.
+    """
+    drawn = docs.withColumn("its", F.coalesce(F.col("doc_id").cast("long"), row_key()))
+    # The mix decides by these three, so documents that share them share the copies.
+    copies = (mixing.sample_mixture(drawn.select(F.col("its").alias("doc_id"), "source", "text"))
+              .groupBy(F.col("doc_id").alias("drawn"), F.col("source").alias("from"), F.col("size").alias("words"))
               .agg(F.max("copies").alias("copies")).where("copies > 0"))
-    return (docs.join(copies, docs["doc_id"] == copies["its"])
+    return (drawn.join(copies, (F.col("its") == F.col("drawn")) & F.col("source").eqNullSafe(F.col("from"))
+                       & (mixing.word_count(F.col("text")) == F.col("words")))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
 
 

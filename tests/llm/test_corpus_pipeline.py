@@ -1,4 +1,7 @@
+from collections import Counter
+
 import corpus_pipeline
+from tests.llm.conftest import SCHEMA
 from wattlake.llm import bpe
 from wattlake.llm.queries import tokenizer_file
 
@@ -9,3 +12,19 @@ def test_the_corpus_holds_the_token_ids(spark, documents):
     decoded = bpe.decode_ids(corpus.select("doc_id", "ids"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     assert {r["doc_id"]: bytes(r["text"]).decode() for r in decoded.collect()} == dict(enumerate(texts))
     assert all(r["n_tokens"] == len(r["ids"]) for r in corpus.collect())
+
+
+def test_missing_and_shared_doc_ids_lose_no_text(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in ("oak", "elm", "fir", "ash", "yew")]
+    ids = [None, None, 7, 7, 8]
+    rows = [(i, t, "en", "web", len(t)) for i, t in zip(ids, texts)]
+    # Later and nameless copies, a repeated row and a text without letters.
+    more = [(9, texts[2], "en", "web", 1), (None, texts[4], "en", "web", 1), rows[0], rows[3], (8, "...", None, "web", 3)]
+    docs = spark.createDataFrame(rows + more, SCHEMA)
+
+    known = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert Counter(r["text"] for r in known.collect()) == Counter(r[1] for r in rows + more[:4])
+    single = corpus_pipeline.keep_one_of_each_group(spark, known, "")
+    assert Counter((r["doc_id"], r["text"]) for r in single.collect()) == Counter(zip(ids, texts))
+    mixed = corpus_pipeline.mix_sources(spark, single, "")
+    assert Counter((r["doc_id"], r["text"]) for r in mixed.collect()) == Counter(zip(ids, texts))
