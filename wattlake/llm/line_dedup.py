@@ -1,11 +1,10 @@
 """Delete runs of lines that already stand in an earlier document.
 
-Lines are hashed, and every window of neighbouring lines that just reaches
-``min_words`` words marks its smallest line hash.  Two documents that share such
-a window mark the same line, so marks that occur once in the corpus rule out
-everything around them.  Where a mark recurs, the windows that chose it extend
-the match to both sides; windows equal to an earlier one are deleted, and
-overlapping windows together cover the whole repeated run.
+Every shortest window of neighbouring lines with ``min_words`` words gets a hash
+of its content; windows equal to an earlier one are deleted, and overlapping
+windows together cover the whole repeated run.  Each window is also marked by its
+smallest line hash.  Equal windows share their mark, so windows whose mark occurs
+in one place only are left out before contents are compared.
 """
 
 from __future__ import annotations
