@@ -42,6 +42,12 @@ def test_articles_of_unseen_pages_are_found(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in rows)
 
 
+def test_copies_of_a_page_do_not_fill_the_sample(spark):
+    layouts = [f"<div class={word}>text</div>" for word in WORDS]
+    model = main_text.learn_blocks(frame(spark, layouts * 12), training_pages=len(WORDS))
+    assert set(WORDS) <= set(model.vocabulary)
+
+
 def test_blocks_references_and_white_space():
     html = "<article><p>a<b>b</b>&amp;c \n d<br>e<p>f&eacute;<div>g</div>h<ul><li>i<li>j</ul></article>"
     parsed = main_text.Page(html)

@@ -235,12 +235,13 @@ def choose_blocks(page: Page, log_odds: np.ndarray) -> np.ndarray:
 def learn_blocks(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> BlockModel:
     """Fit the trees on a sample of at most ``training_pages`` pages.
 
-    The sample takes the pages with the smallest hashes of url and length.
+    The sample takes the pages with the smallest hashes; equal pages count once.
     If their markup names no article or nothing around it, the model has no
     trees and elements are judged by their markup alone.
     """
-    sample = stored(pages.where("length(html) > 0").select("html")
-                    .orderBy(F.xxhash64("html")).limit(training_pages), "page-sample")
+    hashed = pages.where("length(html) > 0").select("html", F.xxhash64("html").alias("hash"))
+    smallest = hashed.select("hash").distinct().orderBy("hash").limit(training_pages)
+    sample = stored(hashed.join(F.broadcast(smallest), "hash").dropDuplicates(["hash"]).select("html"), "page-sample")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
