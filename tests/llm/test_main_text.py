@@ -48,6 +48,13 @@ def test_copies_of_a_page_do_not_fill_the_sample(spark):
     assert set(WORDS) <= set(model.vocabulary)
 
 
+def test_rare_marks_are_seen_among_many_common_words(spark):
+    common = " ".join(a + b for a in "klmnopq" for b in "rstuvwxyz")
+    pages = [f"<div class='{common}'>{i}</div>" for i in range(5)] + ["<div class=comments>x</div>"]
+    vocabulary = main_text.learn_blocks(frame(spark, pages)).vocabulary
+    assert "comments" in vocabulary and len(vocabulary) == main_text.TOKENS + 1
+
+
 def test_blocks_references_and_white_space():
     html = "<article><p>a<b>b</b>&amp;c \n d<br>e<p>f&eacute;<div>g</div>h<ul><li>i<li>j</ul></article>"
     parsed = main_text.Page(html)

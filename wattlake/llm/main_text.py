@@ -251,8 +251,12 @@ def learn_blocks(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> Bloc
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())],
                                          ["token", "pages"])
 
-    vocabulary = [r["token"] for r in sample.mapInArrow(count, "token string, pages long").groupBy("token")
-                  .agg(F.sum("pages").alias("pages")).orderBy(F.desc("pages"), "token").limit(TOKENS).collect()]
+    # The most frequent words, and all that mark parts of a page, however rare.
+    marks = ARTICLE | SURROUNDINGS
+    found = (sample.mapInArrow(count, "token string, pages long").groupBy("token").agg(F.sum("pages").alias("pages"))
+             .orderBy(F.desc(F.col("token").isin(*marks)), F.desc("pages"), "token").limit(TOKENS + len(marks)).collect())
+    ranked = [r["token"] for r in sorted(found, key=lambda r: (-r["pages"], r["token"]))]
+    vocabulary = ranked[:TOKENS] + [t for t in ranked[TOKENS:] if t in marks]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
