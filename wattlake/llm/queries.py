@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import (bpe, collision_search, language, line_dedup, main_text, mixing, sharding, simhash,
-                          token_files, tree_search)
+from wattlake.llm import (bpe, collision_search, exact_dedup, language, lexical_search, line_dedup, main_text,
+                          mixing, periodic_runs, sharding, simhash, token_files, tree_search)
 
 # One document in five is kept out of training, to measure accuracy on.
 HELD_OUT = "crc32(CAST(CAST(doc_id AS string) AS binary)) % 5 = 0"
@@ -90,3 +90,27 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs of every text, the longest one, and digests of
+    the list of runs and of the text with each run cut to one period."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (periodic_runs.collapse_runs(docs).withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"),
+                    "longest.length", (-F.col("longest.col3")).alias("period"),
+                    F.expr("1000 * longest.length DIV -longest.col3").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), 50)
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the documents with equal texts stays."""
+    return (exact_dedup.exact_duplicates(spark, f"{data_dir}/documents.parquet")
+            .withColumnRenamed("digest", "text_sha256"))
