@@ -42,6 +42,26 @@ def test_articles_of_unseen_pages_are_found(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in rows)
 
 
+def test_articles_without_a_mark_are_found(spark):
+    draw = random.Random(2)
+    model = main_text.learn_blocks(frame(spark, [page(draw, i)[0] for i in range(80)]))
+    unseen = []
+    for name in ("post-body", "entry-content", "content", "x1") * 5:
+        html, text = page(draw, 0)
+        for tag in ("article", "main"):
+            html = html.replace(f"<{tag}>", f"<div class={name}>").replace(f"</{tag}>", "</div>")
+        unseen.append((html, text))
+    rows = main_text.extract_main_text(frame(spark, [h for h, _ in unseen]), model).collect()
+    wrong = [(r["text"], unseen[r["page_id"]][1]) for r in rows if r["text"] != unseen[r["page_id"]][1]]
+    assert len(wrong) <= 2, wrong[:2]
+
+
+def test_many_siblings_and_unknown_sections():
+    assert main_text.Page("a<![foo[x]]>b<![ [c>d").text(np.ones(1, bool)) == "abd"
+    parsed = main_text.Page("<p>x" * 50_000)
+    assert parsed.features(["p"]).shape == (50_001, 12)
+
+
 def test_copies_of_a_page_do_not_fill_the_sample(spark):
     layouts = [f"<div class={word}>text</div>" for word in WORDS]
     model = main_text.learn_blocks(frame(spark, layouts * 12), training_pages=len(WORDS))

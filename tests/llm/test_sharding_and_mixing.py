@@ -88,6 +88,14 @@ def test_mix_reaches_its_targets(spark, documents):
         assert {r["source_size"] for r in rows if r["source"] == source} == {sizes[source]}
 
 
+def test_sources_without_words_take_no_part(spark, documents):
+    texts = [("a b c", None, "full")] * 9 + [(t, None, "void") for t in (None, "", " ")]
+    rows = {r["doc_id"]: r for r in mixing.sample_mixture(documents(texts)).collect()}
+    assert len(rows) == 12 and sum(r["taken"] for r in rows.values()) == 27
+    assert [(rows[i]["source_size"], rows[i]["target"], rows[i]["taken"]) for i in (9, 10, 11)] == [(0, 0, 0)] * 3
+    assert mixing.sample_mixture(documents(texts[9:])).count() == 3
+
+
 def test_longer_documents_are_more_probable_in_the_sample(spark, documents):
     texts = [("w " * (5 if i // 2 % 2 else 50), None, "ab"[i % 2]) for i in range(4000)]
     rows = [r for r in mixing.sample_mixture(documents(texts)).collect() if r["source"] == "b"]

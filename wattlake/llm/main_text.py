@@ -7,7 +7,9 @@ dropped whole, or opened and decided child by child, whichever is most
 probable, so that no element is kept inside a dropped one.
 
 The trees learn from a bounded sample of pages whose own markup says what is
-the article and what surrounds it.
+the article and what surrounds it.  They see every such page twice, the second
+time without the words that name the article, so they also learn to find the
+article of a page whose markup names none.
 """
 
 from __future__ import annotations
@@ -116,6 +118,10 @@ class Page(HTMLParser):
         if not self._hidden:
             self._add(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` up to its end, whatever it holds, as browsers do."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def _close_implied(self, tag: str) -> None:
         if tag == "body":
             ends = {"head"}
@@ -154,24 +160,25 @@ class Page(HTMLParser):
         blocks = (" ".join("".join(parts).split()) for at, parts in self.texts if keep[at])
         return " ".join(b for b in blocks if b)
 
-    def features(self, vocabulary: list[str]) -> np.ndarray:
-        """One row per block element."""
+    def features(self, vocabulary: list[str], hidden: frozenset[str] | set[str] = frozenset()) -> np.ndarray:
+        """One row per block element, as if the page had none of the ``hidden`` words."""
         whole = max(1, self.blocks[0].chars)
-        before = 0
+        named = any((b.tokens & ARTICLE) - hidden for b in self.blocks)
+        places = {t: i for i, t in enumerate(vocabulary) if t not in hidden}
+        words = np.zeros((len(self.blocks), len(vocabulary)))
+        same = Counter((b.parent, b.tag) for b in self.blocks)
         rows = []
-        inherited: list[set[str]] = []
-        for block in self.blocks:
+        for i, block in enumerate(self.blocks):
             above = self.blocks[max(0, block.parent)]
-            inherited.append(block.tokens | (inherited[block.parent] if block.parent >= 0 else set()))
-            same = sum(self.blocks[i].tag == block.tag for i in above.children)
+            if i:
+                words[i] = words[block.parent]
+            words[i, [places[t] for t in block.tokens if t in places]] = 1
             rows.append([
                 np.log1p(block.chars), block.chars / block.elements, block.chars / whole,
                 block.link_chars / max(1, block.chars), block.stops / max(1, block.chars),
-                block.depth, len(above.children), same / max(1, len(above.children)),
-                block.chars / max(1, above.chars), len(block.children),
-                *(t in inherited[-1] for t in vocabulary)])
-            before += block.chars
-        return np.array(rows, dtype=np.float64)
+                block.depth, len(above.children), same[block.parent, block.tag] / max(1, len(above.children)),
+                block.chars / max(1, above.chars), len(block.children), named])
+        return np.hstack([np.array(rows, dtype=np.float64), words])
 
     def marked(self) -> np.ndarray:
         """1 for elements that the markup puts into the article, 0 for those it
@@ -264,9 +271,11 @@ def learn_blocks(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> Bloc
                 page = Page(html)
                 labels = page.marked()
                 known = ~np.isnan(labels)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(labels[known]), pa.array(page.features(vocabulary)[known].tolist(), pa.list_(pa.float64()))],
-                    ["label", "features"])
+                for hidden in (set(), ARTICLE):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(labels[known]),
+                         pa.array(page.features(vocabulary, hidden)[known].tolist(), pa.list_(pa.float64()))],
+                        ["label", "features"])
 
     examples = stored(sample.mapInArrow(rows, "label double, features array<double>"), "page-examples")
     if examples.select("label").distinct().count() < 2:

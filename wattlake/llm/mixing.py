@@ -72,14 +72,14 @@ def mixture_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repe
                                        F.sum((F.col("size") > 0).cast("long")).alias("filled"))
     counts = stored(sizes, "mixing-sources")
     targets = source_targets(counts.select("source", "source_size"), weights, max_repeats)
-    times = F.col("target") / F.col("source_size")
+    times = F.try_divide("target", "source_size")  # a source may have no words
     whole = F.when(F.col("source_size") == 0, 0).when(F.col("full"), max_repeats).otherwise(F.floor(times))
     plan = stored(
         targets.withColumnRenamed("source", "its")
         .join(counts.select("source", "filled"), F.col("its").eqNullSafe(F.col("source")))
         .select("source", "source_size", "target", whole.cast("int").alias("whole"),
                 F.greatest(F.lit(0.0), F.coalesce(times - whole, F.lit(0.0))).alias("part"),
-                (F.col("source_size") / F.col("filled")).alias("mean")), "mixing-targets")
+                F.try_divide("source_size", "filled").alias("mean")), "mixing-targets")
 
     # Uniform on (0, 1), the same for a document in every run.
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / F.lit(float(1 << 53))

@@ -43,18 +43,21 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
 class Remembered:
     """Results for words a worker has met, within a bounded number of them.
 
-    When there are too many, those that were not asked for again are forgotten.
+    They are kept in two halves.  When the newer one is full, it becomes the
+    older one, and words of the older one that nobody asked for are forgotten.
     """
 
     def __init__(self, limit: int) -> None:
         self.limit = limit
         self.known: dict[str, bytes] = {}
-        self._again: set[str] = set()
+        self._older: dict[str, bytes] = {}
 
     def missing(self, wanted: set[str]) -> list[str]:
-        """The wanted words without a result."""
-        self._again |= wanted & self.known.keys()
-        if len(self.known) > self.limit:
-            self.known = {word: self.known[word] for word in self._again}
-            self._again = set()
-        return list(wanted - self.known.keys())
+        """The wanted words without a result; ``known`` has all others."""
+        if len(self.known) > self.limit // 2:
+            self._older, self.known = self.known, {}
+        # With the dictionary itself, not its keys, only the wanted words are looked up.
+        new = wanted.difference(self.known)
+        lost = new.difference(self._older)
+        self.known.update((word, self._older[word]) for word in new - lost)
+        return list(lost)

@@ -33,13 +33,13 @@ HEADER = struct.Struct("<4sHHIQQ")
 TAIL = struct.Struct("<QQ")
 BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 21
-CACHED_PIECES = 400_000
+CACHED_PIECES = 800_000
 JOINED_PIECES = 1000
 # Tokens never reach from another character into the white space (by Unicode)
-# after it, nor from a letter into a full stop or comma.  A text can therefore
-# be encoded in pieces that are cut there.
+# after it, nor from a letter into ASCII punctuation or digits.  A text can
+# therefore be encoded in pieces that are cut there.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACE}]*(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,])|[^{SPACE}]+)|[{SPACE}]+")
+PIECE = re.compile(f"[{SPACE}]*(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-@\\[-`{{-~])|[^{SPACE}]+)|[{SPACE}]+")
 
 
 def _planes(ids: np.ndarray, plane_bits: int) -> np.ndarray:
@@ -117,17 +117,19 @@ class PieceEncoder:
             yield np.array(found.ids, "<u4")
 
     def _learn(self, new: list[str]) -> None:
-        """Encode pieces.  Those that begin with a space and end without one are
-        encoded many at a time, as one text, and told apart by their bytes."""
-        words = [p for p in new if p[0] == " " and not p[-1].isspace()]
-        others = [p for p in new if p[0] != " " or p[-1].isspace()]
+        """Encode pieces.  Those with one space, in front, are encoded many at a
+        time, as one text, and told apart by their spaces."""
+        words, others = [], []
+        for piece in new:
+            (words if piece[0] == " " and len(piece) > 1 and not piece[1].isspace() else others).append(piece)
         self.pieces.known.update((p, ids.tobytes()) for p, ids in zip(others, self._ids(others)))
         groups = [words[i:i + JOINED_PIECES] for i in range(0, len(words), JOINED_PIECES)]
-        for group, ids in zip(groups, self._ids(["".join(g) for g in groups])):
-            ends = np.searchsorted(np.cumsum(self.token_bytes[ids]),
-                                   np.cumsum([len(p.encode()) for p in group])) + 1
-            data, cuts = ids.tobytes(), (4 * ends).tolist()
-            self.pieces.known.update((p, data[a:b]) for p, a, b in zip(group, [0, *cuts], cuts))
+        texts = ["".join(g) for g in groups]
+        for group, text, ids in zip(groups, texts, self._ids(texts)):
+            spaces = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 32)
+            token_starts = np.append(0, np.cumsum(self.token_bytes[ids]))
+            data, cuts = ids.tobytes(), (4 * np.searchsorted(token_starts, spaces)).tolist()
+            self.pieces.known.update(zip(group, map(data.__getitem__, map(slice, cuts, [*cuts[1:], len(data)]))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
