@@ -31,6 +31,7 @@ from wattlake.operators import warehouse as wh
 from wattlake.schemas import (
     BRONZE_SCHEMA, HOURLY_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_COLUMNS,
 )
+from wattlake.sources.batches import is_batch_table, read_batches
 from wattlake.sources.logs import read_topic_log, table_path
 from wattlake.sources.tables import overwrite_table, read_table
 
@@ -94,6 +95,8 @@ class Lakehouse:
 
     def table(self, name: str) -> DataFrame:
         self.ensure(name)
+        if name in SCHEMAS and is_batch_table(self.spark, self.path(name)):  # filled by a stream
+            return read_batches(self.spark, self.path(name), SCHEMAS[name])
         return read_table(self.spark, self.path(name), schema=SCHEMAS.get(name),
                           columns=COLUMNS.get(name), fmt=self.fmt)
 

@@ -16,8 +16,8 @@ from wattlake.operators.bronze import bronze_view
 from wattlake.operators.silver import silver_view
 from wattlake.plans.lakehouse import Lakehouse
 from wattlake.schemas import DEFAULT_AS_OF, SILVER_SCHEMA
+from wattlake.sources.batches import stream_batches
 from wattlake.sources.logs import table_path
-from wattlake.sources.tables import stream_table
 from wattlake.streaming import aggregates, refresh
 from wattlake.streaming.medallion import (
     MedallionPaths, ensure_streams, start_bronze_stream,
@@ -94,7 +94,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     def refresh_batch(increment: DataFrame, batch_id: int) -> None:
         refresh.refresh_touched_dates(lake.table("silver"), increment, hourly_path, AS_OF)
 
-    increments = stream_table(spark, paths.silver, SILVER_SCHEMA)
+    increments = stream_batches(spark, paths.silver, SILVER_SCHEMA)
     (increments.writeStream.foreachBatch(refresh_batch)
      .option("checkpointLocation", f"{paths.checkpoints}/gold_incremental")
      .trigger(availableNow=True).start().awaitTermination())

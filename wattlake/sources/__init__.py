@@ -1,5 +1,8 @@
 """Sources and sinks: topic logs, lake tables and warehouse connections."""
 
+from wattlake.sources.batches import (
+    append_batches, compact, read_batches, stream_batches,
+)
 from wattlake.sources.logs import (
     kafka_topic_stream, read_topic_log, stream_topic_log, table_path, unique_messages,
 )
@@ -8,6 +11,7 @@ from wattlake.sources.tables import (
 )
 
 __all__ = [
+    "append_batches", "compact", "read_batches", "stream_batches",
     "kafka_topic_stream", "read_topic_log", "stream_topic_log", "table_path",
     "unique_messages", "append_stream", "overwrite_table", "read_table", "stream_table",
 ]

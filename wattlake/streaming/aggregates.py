@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.operators import gold, quality
 from wattlake.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
-from wattlake.sources.tables import stream_table
+from wattlake.sources.batches import stream_batches
 from wattlake.streaming.changelog import read_latest, start_upsert_stream
 
 AGGREGATES = {
@@ -31,7 +31,7 @@ def start_gold_aggregate(spark: SparkSession, name: str, silver_path: str, out_p
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep one gold aggregate current from the silver table's stream."""
     build, _, _ = AGGREGATES[name]
-    silver = stream_table(spark, silver_path, SILVER_SCHEMA, max_files_per_trigger)
+    silver = stream_batches(spark, silver_path, SILVER_SCHEMA, max_files_per_trigger)
     return start_upsert_stream(build(silver), out_path, checkpoint, trigger=trigger,
                                available_now=available_now, query_name=f"gold_{name}")
 
@@ -50,7 +50,7 @@ def start_quality_counts(spark: SparkSession, bronze_path: str, out_path: str,
     The state is a single row of counters; each batch rewrites the counter
     table with the new totals.
     """
-    bronze = stream_table(spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger)
+    bronze = stream_batches(spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger)
     # Zero counters until the first micro-batch replaces them.
     quality.rule_counts(spark.createDataFrame([], BRONZE_SCHEMA)).write.mode(
         "ignore").parquet(out_path)

@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wattlake.operators import warehouse as wh
 from wattlake.schemas import SILVER_SCHEMA
 from wattlake.schemas import FACT_EVENT_COLUMNS
+from wattlake.sources.batches import stream_batches
 from wattlake.sources.logs import stream_topic_log
-from wattlake.sources.tables import append_stream, stream_table
+from wattlake.sources.tables import append_stream
 from wattlake.streaming.changelog import read_latest, start_upsert_stream
 
 EVENT_FIELDS = ["timestamp", "asset_id", "event_type", "severity", "message", "arrival_ts",
@@ -62,6 +63,6 @@ def read_dim_asset(spark: SparkSession, out_path: str, placements: DataFrame,
 def start_fact_telemetry_stream(spark: SparkSession, silver_path: str, out_path: str,
                                 checkpoint: str, trigger: str | None = "30 seconds",
                                 available_now: bool = False) -> StreamingQuery:
-    silver = stream_table(spark, silver_path, SILVER_SCHEMA)
+    silver = stream_batches(spark, silver_path, SILVER_SCHEMA)
     return append_stream(wh.fact_telemetry(silver), out_path, checkpoint, trigger=trigger,
                          available_now=available_now, query_name="fact_telemetry")

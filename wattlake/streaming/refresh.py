@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from wattlake.operators import gold
 from wattlake.operators import warehouse as wh
 from wattlake.plans.lakehouse import (
-    COLUMNS, HOURLY_SCHEMA, SILVER_SCHEMA, Lakehouse, time_of_key,
+    HOURLY_SCHEMA, SILVER_SCHEMA, Lakehouse, time_of_key,
 )
 from wattlake.session import shared_folder
+from wattlake.sources.batches import read_batches
 from wattlake.sources.tables import overwrite_table, read_table
 from wattlake.streaming.medallion import MedallionPaths, ensure_streams
 
@@ -57,7 +58,7 @@ def gold_refresh_cycle(spark: SparkSession, lake: Lakehouse, paths: MedallionPat
     """One scheduled refresh; returns the new fact_energy table."""
     with _cycle_lock:
         ensure_streams(spark, paths, available_now=available_now)
-        silver = read_table(spark, paths.silver, schema=SILVER_SCHEMA, columns=COLUMNS["silver"])
+        silver = read_batches(spark, paths.silver, SILVER_SCHEMA)
         lake.write("gold/daily_utilization", gold.daily_utilization(silver, lake.as_of))
         lake.write("gold/avg_environment", gold.avg_environment(silver, lake.as_of))
         hourly = lake.write("gold/hourly_energy", gold.hourly_energy(silver, lake.as_of))
