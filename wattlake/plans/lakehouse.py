@@ -89,6 +89,8 @@ class Lakehouse:
 
     def raw(self, name: str) -> DataFrame:
         """A raw input table (topic log or register)."""
+        if not self.raw_dir:
+            raise ValueError(f"a stored lakehouse has no {name}; run this job on the raw tables")
         if name.endswith("_log"):
             return read_topic_log(self.spark, table_path(self.raw_dir, name))
         return self.spark.read.parquet(table_path(self.raw_dir, name))

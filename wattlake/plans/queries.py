@@ -3,9 +3,11 @@
 ``data_dir`` holds the raw tables as parquet: telemetry_log, event_log,
 metadata_log (topic logs) and the placements and sites registers.  Report
 functions read a lakehouse built once per process and input folder (see
-``lakehouse_for``); pipeline functions run their own job against the layer
-below and return the table they wrote.  Parameters follow the platform's
-defaults: the reporting clock ``AS_OF``, the dashboard's site and asset.
+``lakehouse_for``), or the stored tables if ``data_dir`` is the root of a
+lakehouse that ``versions.rebuild_lakehouse`` wrote; pipeline functions run their
+own job against the layer below and return the table they wrote.  Parameters
+follow the platform's defaults: the reporting clock ``AS_OF``, the dashboard's
+site and asset.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from wattlake.operators import gold as gold_ops
 from wattlake.operators import hierarchy, quality, reports
 from wattlake.operators import warehouse as wh
 from wattlake.operators.constraints import constraint_audit
+from wattlake.plans import versions
 from wattlake.plans.lakehouse import Lakehouse, build_lakehouse
 from wattlake.schemas import DEFAULT_AS_OF
 from wattlake.session import fresh_folder, pin_utc
@@ -38,10 +41,13 @@ def lakehouse_for(spark: SparkSession, data_dir: str, build_all: bool = False) -
 
     Each table is built the first time a job reads it, together with the
     tables it depends on, and reused until an input table gets new files; ``build_all`` runs the whole
-    pipeline at once.
+    pipeline at once.  Of a stored lakehouse, this is the newest version.
     """
     pin_utc(spark)
     key = data_dir.rstrip("/")
+    stored = versions.stored_lakehouse(spark, key)
+    if stored:
+        return stored
     # New files in any raw table mean a new lakehouse.
     files = tuple(sorted(f for name in RAW_TABLES
                          for f in spark.read.parquet(table_path(key, name)).inputFiles()))
@@ -192,6 +198,13 @@ def telemetry_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(bronze)
 
 
+def lakehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store every table in one run; returns their sizes."""
+    pin_utc(spark)
+    lake = versions.rebuild_lakehouse(spark, data_dir, fresh_folder(spark, "stored-lakehouse"), AS_OF)
+    return versions.table_sizes(lake)
+
+
 def constraint_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, unique, not-null and foreign-key violations of the star schema."""
     return constraint_audit(lakehouse_for(spark, data_dir).star())
@@ -214,23 +227,22 @@ def site_avg_daily_energy(spark, data_dir):
     return reports.site_avg_daily_energy(s["fact_energy"], s["dim_time"])
 
 
-def frequent_fault_assets(spark, data_dir):
+def frequent_fault_assets(spark, data_dir, as_of=AS_OF):
     """Assets with more than ten Fault events ingested in the last 30 days."""
-    return reports.frequent_fault_assets(_star(spark, data_dir)["fact_event"], AS_OF, 30, 10)
+    return reports.frequent_fault_assets(_star(spark, data_dir)["fact_event"], as_of, 30, 10)
 
 
-def silent_assets(spark, data_dir):
+def silent_assets(spark, data_dir, as_of=AS_OF):
     """Known assets with no reading ingested in the last 24 hours."""
     s = _star(spark, data_dir)
-    return reports.silent_assets(s["dim_asset"], s["fact_telemetry"], AS_OF, 24)
+    return reports.silent_assets(s["dim_asset"], s["fact_telemetry"], as_of, 24)
 
 
-def silent_assets_by_site(spark, data_dir):
+def silent_assets_by_site(spark, data_dir, as_of=AS_OF):
     """Silent assets with the building and site they are placed in."""
-    lake = lakehouse_for(spark, data_dir)
-    s = lake.star()
-    silent = reports.silent_assets(s["dim_asset"], s["fact_telemetry"], AS_OF, 24)
-    return reports.silent_assets_by_site(silent, lake.raw("placements"))
+    s = _star(spark, data_dir)
+    silent = reports.silent_assets(s["dim_asset"], s["fact_telemetry"], as_of, 24)
+    return reports.silent_assets_by_site(silent, s["dim_asset"].join(s["dim_building"], "building_id"))
 
 
 def building_hourly_utilization(spark, data_dir):
@@ -244,10 +256,10 @@ def site_energy_spikes(spark, data_dir):
     return reports.site_energy_spikes(s["fact_energy"], s["dim_time"], 0.2)
 
 
-def site_daily_energy(spark, data_dir):
+def site_daily_energy(spark, data_dir, site_id=SITE_ID):
     """Daily energy of the dashboard's site, newest first."""
     s = _star(spark, data_dir)
-    return reports.site_daily_energy(s["fact_energy"], s["dim_time"], SITE_ID, descending=True)
+    return reports.site_daily_energy(s["fact_energy"], s["dim_time"], site_id, descending=True)
 
 
 def site_daily_energy_all_sites(spark, data_dir):
@@ -256,9 +268,9 @@ def site_daily_energy_all_sites(spark, data_dir):
     return reports.site_daily_energy_all_sites(s["fact_energy"], s["dim_time"])
 
 
-def asset_health(spark, data_dir):
+def asset_health(spark, data_dir, asset_id=ASSET_ID):
     """The latest-ingested reading of the dashboard's asset."""
-    return reports.asset_health(_star(spark, data_dir)["fact_telemetry"], ASSET_ID)
+    return reports.asset_health(_star(spark, data_dir)["fact_telemetry"], asset_id)
 
 
 def asset_latest_reading_all(spark, data_dir):
@@ -266,10 +278,10 @@ def asset_latest_reading_all(spark, data_dir):
     return reports.asset_latest_reading_all(_star(spark, data_dir)["fact_telemetry"])
 
 
-def site_assets(spark, data_dir):
+def site_assets(spark, data_dir, site_id=SITE_ID):
     """Assets of the dashboard's site, through their buildings."""
     s = _star(spark, data_dir)
-    return reports.site_assets(s["dim_asset"], s["dim_building"], SITE_ID)
+    return reports.site_assets(s["dim_asset"], s["dim_building"], site_id)
 
 
 def site_assets_all(spark, data_dir):
@@ -278,14 +290,14 @@ def site_assets_all(spark, data_dir):
     return reports.site_assets_all(s["dim_asset"], s["dim_building"])
 
 
-def site_total_energy(spark, data_dir):
+def site_total_energy(spark, data_dir, site_id=SITE_ID):
     """All-time energy of the dashboard's site."""
-    return reports.site_total_energy(_star(spark, data_dir)["fact_energy"], SITE_ID)
+    return reports.site_total_energy(_star(spark, data_dir)["fact_energy"], site_id)
 
 
-def site_active_assets(spark, data_dir):
+def site_active_assets(spark, data_dir, site_id=SITE_ID):
     """Distinct assets with energy rows at the dashboard's site."""
-    return reports.site_active_assets(_star(spark, data_dir)["fact_energy"], SITE_ID)
+    return reports.site_active_assets(_star(spark, data_dir)["fact_energy"], site_id)
 
 
 def site_active_assets_approx(spark, data_dir):
@@ -293,16 +305,16 @@ def site_active_assets_approx(spark, data_dir):
     return reports.site_active_assets_approx(_star(spark, data_dir)["fact_energy"])
 
 
-def site_high_severity_count(spark, data_dir):
+def site_high_severity_count(spark, data_dir, site_id=SITE_ID):
     """High-severity events raised by the dashboard site's assets."""
     s = _star(spark, data_dir)
-    return reports.site_high_severity_count(s["fact_event"], s["fact_energy"], SITE_ID)
+    return reports.site_high_severity_count(s["fact_event"], s["fact_energy"], site_id)
 
 
-def site_event_distribution(spark, data_dir):
+def site_event_distribution(spark, data_dir, site_id=SITE_ID):
     """Events by type and severity for the dashboard site's assets."""
     s = _star(spark, data_dir)
-    return reports.site_event_distribution(s["fact_event"], s["fact_energy"], SITE_ID)
+    return reports.site_event_distribution(s["fact_event"], s["fact_energy"], site_id)
 
 
 def site_event_distribution_all_sites(spark, data_dir):
@@ -311,17 +323,17 @@ def site_event_distribution_all_sites(spark, data_dir):
     return reports.site_event_distribution_all_sites(s["fact_event"], s["fact_energy"])
 
 
-def site_latest_readings(spark, data_dir):
+def site_latest_readings(spark, data_dir, site_id=SITE_ID):
     """The ten latest readings among the dashboard site's assets."""
     s = _star(spark, data_dir)
-    return reports.site_latest_readings(s["fact_telemetry"], s["fact_energy"], SITE_ID, 10)
+    return reports.site_latest_readings(s["fact_telemetry"], s["fact_energy"], site_id, 10)
 
 
-def site_latest_readings_fan_out(spark, data_dir):
+def site_latest_readings_fan_out(spark, data_dir, site_id=SITE_ID):
     """The dashboard's literal join: latest readings repeated per energy row."""
     s = _star(spark, data_dir)
     return reports.site_latest_readings_fan_out(s["fact_telemetry"], s["fact_energy"],
-                                                SITE_ID, 10)
+                                                site_id, 10)
 
 
 def asset_reporting_gaps(spark, data_dir):

@@ -16,6 +16,8 @@ from __future__ import annotations
 import threading
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,10 @@ class LeaseLost(RuntimeError):
     """Another process has taken over."""
 
 
+class LeaseTaken(RuntimeError):
+    """Another process is at it."""
+
+
 def _write(spark: SparkSession, path: str, text: str) -> None:
     target, fs = hadoop_path(spark, path)
     out = fs.create(target, True)
@@ -98,3 +104,15 @@ class Lease:
         """End the term, so that the next owner need not wait."""
         self.stop_beating()
         _write(self.spark, f"{self.folder}/ended-{self.term:010d}", "")
+
+
+@contextmanager
+def sole_owner(spark: SparkSession, folder: str, silence: float = SILENCE) -> Iterator[Lease]:
+    """Hold the lease for a block of code; raises LeaseTaken if another process has it."""
+    lease = Lease.take(spark, folder, silence)
+    if lease is None:
+        raise LeaseTaken(f"{folder} is held by another run")
+    try:
+        yield lease
+    finally:
+        lease.release()

@@ -5,7 +5,7 @@ streams run, recompute the three gold tables from all of silver, replace
 fact_energy and add the new dim_time rows.  Every output is a deterministic
 function of silver and the event log, so repeating the cycle with no new
 input rewrites identical tables, and a late reading changes only its own
-gold groups.  One cycle runs at a time per process.
+gold groups.  One cycle runs at a time, whichever process starts it.
 
 ``refresh_touched_dates`` recomputes only the dates a silver increment
 touched, replacing those date partitions of the hourly table.
@@ -13,10 +13,8 @@ touched, replacing those date partitions of the hourly table.
 
 from __future__ import annotations
 
-import threading
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +24,11 @@ from wattlake.plans.lakehouse import (
     HOURLY_SCHEMA, SILVER_SCHEMA, Lakehouse, time_of_key,
 )
 from wattlake.session import shared_folder
-from wattlake.sources.batches import read_batches
+from wattlake.sources.batches import folder_names, read_batches
 from wattlake.sources.tables import overwrite_table, read_table
+from wattlake.streaming.lease import sole_owner
 from wattlake.streaming.medallion import MedallionPaths, ensure_streams
 
-_cycle_lock = threading.Lock()
-
 
 def append_new_times(lake: Lakehouse, times: DataFrame) -> DataFrame:
     """Add to dim_time the rows of ``minute_rows(times)`` it lacks.
@@ -42,11 +39,10 @@ def append_new_times(lake: Lakehouse, times: DataFrame) -> DataFrame:
     """
     additions = wh.minute_rows(times)
     path = lake.path("dim_time")
-    try:
-        existing = lake.table("dim_time")
-    except AnalysisException:  # no dim_time yet: the first merge creates it
+    if not folder_names(lake.spark, path):  # the first merge creates it
         overwrite_table(additions, path)
         return lake.table("dim_time")
+    existing = lake.table("dim_time")
     shared_folder(lake.spark)  # checkpoints go to the cluster's shared folder
     missing = wh.merge_dim_time(existing, additions).checkpoint()
     missing.write.mode("append").parquet(path)
@@ -55,8 +51,12 @@ def append_new_times(lake: Lakehouse, times: DataFrame) -> DataFrame:
 
 def gold_refresh_cycle(spark: SparkSession, lake: Lakehouse, paths: MedallionPaths,
                        available_now: bool = True) -> DataFrame:
-    """One scheduled refresh; returns the new fact_energy table."""
-    with _cycle_lock:
+    """One scheduled refresh; returns the new fact_energy table.
+
+    Streams that another process runs are left to it.  Raises LeaseTaken if
+    another refresh of the same tables is running.
+    """
+    with sole_owner(spark, lake.path("_refresh")):
         ensure_streams(spark, paths, available_now=available_now)
         silver = read_batches(spark, paths.silver, SILVER_SCHEMA)
         lake.write("gold/daily_utilization", gold.daily_utilization(silver, lake.as_of))
