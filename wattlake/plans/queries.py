@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.operators import bronze as bronze_ops
 from wattlake.operators import gold as gold_ops
-from wattlake.operators import hierarchy, quality, reports
+from wattlake.operators import durations, hierarchy, quality, registers, reports
 from wattlake.operators import warehouse as wh
 from wattlake.operators.constraints import constraint_audit
 from wattlake.plans import versions
@@ -363,3 +363,27 @@ def site_energy_overview(spark, data_dir):
     """Total energy, active assets and High-severity events of every site."""
     s = _star(spark, data_dir)
     return reports.site_energy_overview(s["fact_energy"], s["fact_event"])
+
+
+def metered_energy_hourly(spark, data_dir):
+    """Energy per asset and hour from power held over elapsed time."""
+    return durations.metered_energy_hourly(lakehouse_for(spark, data_dir).table("silver"))
+
+
+def asset_reliability(spark, data_dir):
+    """Failures, repair time and time between failures of every asset."""
+    return durations.asset_reliability(lakehouse_for(spark, data_dir).table("silver"))
+
+
+def dim_asset_history(spark, data_dir):
+    """Every version of every asset's description, with its period."""
+    out = _scratch(spark, data_dir, "dim-asset-history")
+    return out.write("dim_asset_history", registers.dim_asset_history(out.raw("metadata_log")))
+
+
+def asset_register_reconciliation(spark, data_dir):
+    """Every asset id in use and the registered asset it stands for."""
+    lake = lakehouse_for(spark, data_dir)
+    s = lake.star()
+    return registers.asset_register_reconciliation(lake.raw("placements"), s["dim_asset"], s["fact_telemetry"],
+                                                   s["fact_event"])

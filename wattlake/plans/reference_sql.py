@@ -341,6 +341,73 @@ SELECT p.site_id, a.asset_type, CAST(sum(p.energy) AS DECIMAL(20,2)) AS total_en
 FROM per_asset p LEFT JOIN dim_asset a USING (asset_id)
 GROUP BY ALL ORDER BY p.site_id NULLS LAST, a.asset_type NULLS LAST""")
 
+METERED_ENERGY_HOURLY_SQL = _q(SILVER_CTES, """,
+points AS (
+  SELECT asset_id, event_time AS t, avg(power_consumption) AS watts
+  FROM silver WHERE event_time IS NOT NULL AND isfinite(power_consumption) GROUP BY ALL),
+held AS (
+  SELECT *, lead(t) OVER (PARTITION BY asset_id ORDER BY t) AS u FROM points),
+cut AS (
+  SELECT *, unnest(generate_series(date_trunc('hour', t), u, INTERVAL 1 HOUR)) AS hour
+  FROM held WHERE u - t <= INTERVAL 6 HOUR),
+spans AS (
+  SELECT asset_id, hour, watts, epoch_us(least(u, hour + INTERVAL 1 HOUR)) - epoch_us(greatest(t, hour)) AS us
+  FROM cut)
+SELECT asset_id, hour, CAST(sum(us) / 1e6 AS DECIMAL(10,6)) AS covered_seconds,
+  sum(watts * us) / 3.6e12 AS energy_kwh
+FROM spans WHERE us > 0 GROUP BY ALL""")
+ASSET_RELIABILITY_SQL = _q(SILVER_CTES, """,
+states AS (
+  SELECT asset_id, event_time AS t, bool_or(operating_mode = 'Fault') AS down
+  FROM silver WHERE event_time IS NOT NULL AND operating_mode IS NOT NULL GROUP BY ALL),
+steps AS (
+  SELECT *, coalesce(epoch_us(lead(t) OVER w) - epoch_us(t), 0) AS us, lag(down) OVER w AS was
+  FROM states WINDOW w AS (PARTITION BY asset_id ORDER BY t)),
+totals AS (
+  SELECT asset_id, count(*) FILTER (down AND NOT coalesce(was, false)) AS failures,
+    CAST(coalesce(sum(us) FILTER (down), 0) AS BIGINT) AS d,
+    CAST(coalesce(sum(us) FILTER (NOT down), 0) AS BIGINT) AS u
+  FROM steps GROUP BY asset_id)
+SELECT asset_id, failures, CAST(CAST(d AS DECIMAL(20,0)) / 1000000 AS DECIMAL(20,6)) AS downtime_seconds,
+  CAST(CAST(u AS DECIMAL(20,0)) / 1000000 AS DECIMAL(20,6)) AS uptime_seconds,
+  d / 3.6e9 / nullif(failures, 0) AS mean_repair_hours, u / 3.6e9 / nullif(failures, 0) AS mean_hours_between_failures,
+  u / nullif(u + d, 0) AS availability
+FROM totals""")
+DIM_ASSET_HISTORY_SQL = _q(STAR_CTES, """,
+messages AS (
+  SELECT asset_id, arrival_ts AT TIME ZONE 'UTC' AS t, asset_name, asset_type, manufacturer,
+    CASE WHEN regexp_full_match(installation_date, '\\d{4}-\\d{2}-\\d{2}')
+         THEN try_cast(installation_date AS DATE) END AS installation_date
+  FROM meta WHERE asset_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY asset_id, arrival_ts ORDER BY topic_partition DESC, topic_offset DESC) = 1),
+changes AS (
+  SELECT * FROM messages
+  WINDOW w AS (PARTITION BY asset_id ORDER BY t)
+  QUALIFY row_number() OVER w = 1 OR row(asset_name, asset_type, manufacturer, installation_date)
+    IS DISTINCT FROM lag(row(asset_name, asset_type, manufacturer, installation_date)) OVER w)
+SELECT asset_id, CAST(row_number() OVER w AS INTEGER) AS version, asset_name, asset_type, manufacturer,
+  installation_date, t AS valid_from, lead(t) OVER w AS valid_to, lead(t) OVER w IS NULL AS is_current
+FROM changes WINDOW w AS (PARTITION BY asset_id ORDER BY t)""")
+ASSET_REGISTER_RECONCILIATION_SQL = _q(STAR_CTES, """,
+registered AS (SELECT DISTINCT asset_id, lower(trim(asset_id, ' ')) AS folded FROM placements WHERE asset_id IS NOT NULL),
+ids AS (
+  SELECT asset_id FROM registered UNION SELECT asset_id FROM dim_asset
+  UNION SELECT asset_id FROM fact_telemetry UNION SELECT asset_id FROM fact_event),
+traced AS (
+  SELECT i.asset_id, i.asset_id IN (SELECT asset_id FROM registered) AS is_placed,
+    CASE WHEN i.asset_id IN (SELECT asset_id FROM registered) THEN i.asset_id
+         WHEN count(r.asset_id) = 1 THEN min(r.asset_id) END AS registered_id
+  FROM ids i LEFT JOIN registered r ON lower(trim(i.asset_id, ' ')) = r.folded
+  WHERE i.asset_id IS NOT NULL GROUP BY i.asset_id)
+SELECT asset_id, is_placed, asset_id IN (SELECT asset_id FROM dim_asset) AS is_described,
+  (SELECT count(*) FROM fact_telemetry f WHERE f.asset_id = t.asset_id) AS readings,
+  (SELECT count(*) FROM fact_event e WHERE e.asset_id = t.asset_id) AS events, registered_id,
+  (SELECT count(*) FROM fact_telemetry f WHERE f.asset_id = t.asset_id AND t.registered_id IS NOT NULL
+     AND f.site_id IS NOT NULL AND f.building_id IS NOT NULL AND NOT EXISTS (
+       SELECT 1 FROM placements p WHERE p.asset_id = t.registered_id AND p.site_id = f.site_id
+         AND p.building_id = f.building_id)) AS misplaced_readings
+FROM traced t""")
+
 QUALITY_SQL = _q(BRONZE_CTES, """
 , counts AS (
   SELECT CAST(count(*) AS BIGINT) AS n,
@@ -509,6 +576,10 @@ ORACLES: dict[str, str] = {
     "asset_reporting_gaps": ASSET_REPORTING_GAPS_SQL,
     "fault_reading_context": FAULT_READING_CONTEXT_SQL,
     "site_energy_by_asset_type": SITE_ENERGY_BY_ASSET_TYPE_SQL,
+    "metered_energy_hourly": METERED_ENERGY_HOURLY_SQL,
+    "asset_reliability": ASSET_RELIABILITY_SQL,
+    "dim_asset_history": DIM_ASSET_HISTORY_SQL,
+    "asset_register_reconciliation": ASSET_REGISTER_RECONCILIATION_SQL,
     "telemetry_quality_check": QUALITY_SQL,
     "streaming_quality_counts": QUALITY_SQL,
     "constraint_audit": CONSTRAINT_AUDIT_SQL,
