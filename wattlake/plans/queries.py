@@ -13,12 +13,13 @@ site and asset.
 from __future__ import annotations
 
 import threading
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.operators import bronze as bronze_ops
 from wattlake.operators import gold as gold_ops
-from wattlake.operators import durations, hierarchy, quality, registers, reports
+from wattlake.operators import durations, forecasts, hierarchy, quality, registers, reports
 from wattlake.operators import warehouse as wh
 from wattlake.operators.constraints import constraint_audit
 from wattlake.plans import versions
@@ -28,6 +29,7 @@ from wattlake.session import fresh_folder, pin_utc
 from wattlake.sources.logs import table_path
 
 AS_OF = DEFAULT_AS_OF
+FORECAST_FROM = datetime(2026, 3, 22, tzinfo=timezone.utc)
 SITE_ID = "site-001"
 ASSET_ID = "asset-0000001"
 
@@ -387,3 +389,14 @@ def asset_register_reconciliation(spark, data_dir):
     s = lake.star()
     return registers.asset_register_reconciliation(lake.raw("placements"), s["dim_asset"], s["fact_telemetry"],
                                                    s["fact_event"])
+
+
+def asset_fault_forecast(spark, data_dir, cutoff=FORECAST_FROM):
+    """Probability of every asset to raise a Fault event within seven days."""
+    s = _star(spark, data_dir)
+    return forecasts.asset_fault_forecast(s["dim_asset"], s["fact_event"], s["fact_telemetry"], cutoff)
+
+
+def site_energy_forecast(spark, data_dir, cutoff=FORECAST_FROM):
+    """Daily energy expected of every site for seven days."""
+    return forecasts.site_energy_forecast(lakehouse_for(spark, data_dir).table("silver"), cutoff)
