@@ -537,6 +537,8 @@ ORACLES: dict[str, str] = {
     "bronze_stream": BRONZE_SQL,
     "silver_stream": SILVER_SQL,
     "stream_restart": SILVER_SQL,
+    "silver_compaction": SILVER_SQL,
+    "stream_failover": SILVER_SQL,
     "bronze_rejects": BRONZE_REJECTS_SQL,
     "gold_batch": HOURLY_ENERGY_SQL,
     "gold_incremental_refresh": HOURLY_ENERGY_SQL,
