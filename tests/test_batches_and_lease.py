@@ -9,6 +9,7 @@ import pytest
 from tests.test_streams import deliver, reading
 from wattlake.schemas import SILVER_SCHEMA
 from wattlake.sources import batches
+from wattlake.streaming import replays
 from wattlake.streaming.lease import Lease, LeaseLost
 from wattlake.streaming.medallion import MedallionPaths, ensure_streams, start_bronze_stream, stop_streams
 
@@ -102,6 +103,28 @@ def test_a_replaced_owner_adds_nothing(spark, scratch):
     assert offsets(batches.read_batches(spark, paths.silver, SILVER_SCHEMA)) == list(range(9))
 
 
+def test_seen_offsets_stay_few_ranges(spark, scratch):
+    def log(*spans):
+        return spark.createDataFrame([(p, o) for p, first, last in spans for o in range(first, last)],
+                                     "topic_partition int, topic_offset long")
+
+    def ranges(frame):
+        return sorted(map(tuple, frame.collect()))
+
+    seen = replays.merged_ranges(replays.offset_ranges(log((0, 0, 70_000), (0, 5, 9), (0, 70_001, 70_005), (1, 3, 4))))
+    assert ranges(seen) == [(0, 0, 69_999), (0, 70_001, 70_004), (1, 3, 3)]
+    new = replays.new_messages(log((0, 69_998, 70_007), (0, 69_998, 70_007), (1, 0, 5), (2, 3, 4)), seen)
+    assert ranges(new) == [(0, 70_000), (0, 70_005), (0, 70_006), (1, 0), (1, 1), (1, 2), (1, 4), (2, 3)]
+    assert ranges(replays.merged_ranges(seen.union(replays.offset_ranges(new)))) == [(0, 0, 70_006), (1, 0, 4), (2, 3, 3)]
+
+    paths = MedallionPaths.under(f"{scratch}/input", scratch)
+    for part in range(5):
+        fill(spark, paths, part)
+        fill(spark, paths, max(0, part - 2))  # replayed copies
+    assert ranges(replays.ranges_before(spark, f"{paths.checkpoints}/bronze-offsets", 99)) == [(0, 0, 19)]
+    assert offsets(spark.read.parquet(paths.bronze)) == list(range(20))
+
+
 OWNER = """
 import sys, time
 from wattlake.session import build_session

@@ -83,12 +83,16 @@ def write_batch(df: DataFrame, path: str, name: str, partition_by: list[str] | N
 def append_batches(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
                    available_now: bool = False, query_name: str | None = None,
                    partition_by: list[str] | None = None,
-                   guard: Callable[[], None] | None = None) -> StreamingQuery:
-    """Append a stream to a table, each micro-batch exactly once."""
-    def write(batch: DataFrame, batch_id: int) -> None:
+                   guard: Callable[[], None] | None = None,
+                   write: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Append a stream to a table, each micro-batch exactly once.
+
+    ``write`` takes the place of the plain :func:`write_batch`.
+    """
+    def write_whole(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, path, f"{batch_id:010d}", partition_by, guard)
 
-    writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = df.writeStream.foreachBatch(write or write_whole).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:

@@ -2,7 +2,7 @@
 
 The bronze stream reads a topic log from its first record, decodes and flags
 every message and appends it to the bronze table; replayed records (same
-partition and offset) are collapsed with a state-store deduplication.  The
+partition and offset) are told by the ranges of offsets taken in so far.  The
 silver stream reads bronze as a file stream and appends valid readings.  Both
 checkpoint their progress, so a restart resumes where the last committed
 batch ended: nothing is lost or repeated.
@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattlake.operators.bronze import bronze_rows, decode_telemetry, flag_validity
+from wattlake.operators.bronze import decode_telemetry, flag_validity
 from wattlake.operators.silver import silver_rows
 from wattlake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SOURCE_COLUMNS
 from wattlake.sources.batches import append_batches, stream_batches
 from wattlake.sources.logs import stream_topic_log
 from wattlake.streaming.lease import SILENCE, Lease, LeaseLost
+from wattlake.streaming.replays import write_new_messages
 
 BRONZE_TRIGGER = "10 seconds"
 SILVER_TRIGGER = "30 seconds"
@@ -75,18 +76,18 @@ def start_bronze_stream(spark: SparkSession, paths: MedallionPaths,
     The stream reads the stored log at ``paths.telemetry_log`` unless
     ``source`` gives another streaming log, such as ``kafka_topic_stream``.
 
-    Every message key seen in a stored log stays in the state store, so a
-    replayed record is dropped and a late message kept, however late they come.
-    A checkpointed ``source`` that delivers each record once, such as a broker's
-    topic, needs no such state: pass it with ``exactly_once``.
+    The ranges of offsets read from a stored log are kept, so a replayed record
+    is dropped and a late message kept, however late they come.  A checkpointed
+    ``source`` that delivers each record once, such as a broker's topic, needs no
+    such state: pass it with ``exactly_once``.
     """
     query_name = query_name or paths.query_name("bronze")
     log = source if source is not None else stream_topic_log(
         spark, paths.telemetry_log, max_files_per_trigger, spread=paths.spread_log)
-    rows = (flag_validity(decode_telemetry(log)).select(*SOURCE_COLUMNS, *BRONZE_COLUMNS)
-            if exactly_once else bronze_rows(log))
+    rows = flag_validity(decode_telemetry(log)).select(*SOURCE_COLUMNS, *BRONZE_COLUMNS)
+    write = None if exactly_once else write_new_messages(paths.bronze, f"{paths.checkpoints}/bronze-offsets", guard)
     return append_batches(rows, paths.bronze, f"{paths.checkpoints}/bronze", trigger=trigger,
-                          available_now=available_now, query_name=query_name, guard=guard)
+                          available_now=available_now, query_name=query_name, guard=guard, write=write)
 
 
 def start_silver_stream(spark: SparkSession, paths: MedallionPaths,
