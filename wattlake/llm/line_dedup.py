@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.llm.tables import stored
@@ -77,6 +77,11 @@ def _mark(min_words: int):
     return run
 
 
+def _order(doc_id: Column) -> Column:
+    """The place of a document; those without a doc_id come last."""
+    return F.coalesce(doc_id.cast("long"), F.lit((1 << 63) - 1))
+
+
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Windows of lines that also stand earlier in the corpus.
 
@@ -86,7 +91,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     windows = stored(
         docs.where("text IS NOT NULL")
-        .select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+        .select(_order(F.col("doc_id")).alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
         .mapInArrow(_mark(min_words), "doc_id long, text_key long, mark long, first_line long, "
                                       "last_line long, content long"), "line-windows")
     place = F.struct("doc_id", "text_key", "first_line", "last_line")
@@ -106,8 +111,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """Documents without the runs of lines that an earlier document has.
 
     Returns all columns of ``docs`` with the text cut and, in a last column
-    ``removed_lines``, the numbers of the lines taken out (null if none).  Every distinct line
-    survives where it first occurs.  Runs below ``min_words`` words stay, as do
+    ``removed_lines`` (in place of one of that name), the numbers of the lines
+    taken out (null if none).  Every distinct line survives where it first occurs;
+    documents without a doc_id come after all others.  Runs below ``min_words`` words stay, as do
     null and empty texts.  A document all of whose lines stand elsewhere keeps
     an empty text.  Rows with the same doc_id and text count as one document.
     """
@@ -122,9 +128,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
                .select(F.col("doc_id").alias("its_id"), F.col("text_key").alias("its_key"), "lines"))
     lines = F.split("row.text", "\n", -1)
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("lines", i.cast("long"))), "\n")
-    names = docs.columns
+    names = [c for c in docs.columns if c != "removed_lines"]
     return (docs.select(F.struct(*[docs[c] for c in names]).alias("row"))
-            .join(removed, (F.col("row.doc_id") == F.col("its_id"))
+            .join(removed, (_order(F.col("row.doc_id")) == F.col("its_id"))
                   & (F.xxhash64("row.text") == F.col("its_key")), "left")
             .select(*[F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(kept).alias("text")
                       if c == "text" else F.col("row")[c].alias(c) for c in names],
