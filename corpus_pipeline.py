@@ -17,9 +17,21 @@ from wattlake.llm import language, line_dedup, mixing, queries, simhash
 from wattlake.llm.tables import stored
 
 
-def row_key() -> Column:
-    """A hash of doc_id and text, never null."""
-    return F.xxhash64("doc_id", "text")
+OWN = ["doc_id", "source", "text"]
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Documents with a key (a hash of doc_id and text, never null) and with the
+    columns that no stage works on in one struct, so that their names never clash."""
+    rest = [docs[c] for c in docs.columns if c not in OWN]
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), *OWN,
+                       F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
+
+
+def unpacked(rows: DataFrame, names: list[str], **changed: Column) -> DataFrame:
+    """The columns of the documents again, some of them computed anew."""
+    own = {c: F.col(c) for c in OWN} | changed
+    return rows.select(*[own.get(c, F.col("rest")[c]).alias(c) for c in names])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,15 +42,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     profiles = language.learn_profiles(docs)
     if not profiles.languages:
         return docs
-    found = language.identify_languages(docs.select(row_key().alias("doc_id"), "text"), profiles)
-    rejected = found.where(F.col("lang_pred") == language.UNDETERMINED).select(F.col("doc_id").alias("row_key"))
-    return docs.withColumn("row_key", row_key()).join(rejected, "row_key", "left_anti").select(docs.columns)
+    rows = packed(docs)
+    found = language.identify_languages(rows.select(F.col("key").alias("doc_id"), "text"), profiles)
+    rejected = found.where(F.col("lang_pred") == language.UNDETERMINED).select(F.col("doc_id").alias("key"))
+    return unpacked(rows.join(rejected, "key", "left_anti"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut runs of lines that an earlier document has; n_chars follows the text."""
-    cut = line_dedup.drop_repeated_lines(docs)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = line_dedup.drop_repeated_lines(packed(docs))
+    return unpacked(cut, docs.columns, n_chars=F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,14 +61,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     if the whole group has none.  Among different texts with that doc_id, the
     smallest hash decides.  Rows with equal doc_id and text become one.
     """
-    keyed = docs.withColumn("row_key", row_key())
-    groups = (simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"),
-                                      shingle_words=4, max_bits=4)
-              .groupBy(F.col("doc_id").alias("row_key")).agg(F.min("component_id").alias("component_id")))
-    kept = (keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id")
-            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
-            .select("first.row_key"))
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    rows = packed(docs)
+    groups = (simhash.near_duplicates(rows.select(F.col("key").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+              .groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("component_id")))
+    kept = (rows.select("key", "doc_id").join(groups, "key").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+            .select("first.key"))
+    return unpacked(rows.join(kept, "key", "left_semi").dropDuplicates(["key"]), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,14 +75,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     A document without a doc_id is drawn by a hash of its text.
     """
-    drawn = docs.withColumn("its", F.coalesce(F.col("doc_id").cast("long"), row_key()))
+    rows = packed(docs).withColumn("drawn", F.coalesce(F.col("doc_id").cast("long"), "key"))
     # The mix decides by these three, so documents that share them share the copies.
-    copies = (mixing.sample_mixture(drawn.select(F.col("its").alias("doc_id"), "source", "text"))
-              .groupBy(F.col("doc_id").alias("drawn"), F.col("source").alias("from"), F.col("size").alias("words"))
+    copies = (mixing.sample_mixture(rows.select(F.col("drawn").alias("doc_id"), "source", "text"))
+              .groupBy(F.col("doc_id").alias("its"), F.col("source").alias("from"), F.col("size").alias("words"))
               .agg(F.max("copies").alias("copies")).where("copies > 0"))
-    return (drawn.join(copies, (F.col("its") == F.col("drawn")) & F.col("source").eqNullSafe(F.col("from"))
+    taken = (rows.join(copies, (F.col("drawn") == F.col("its")) & F.col("source").eqNullSafe(F.col("from"))
                        & (mixing.word_count(F.col("text")) == F.col("words")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))
+    return unpacked(taken, docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
