@@ -47,3 +47,11 @@ def test_only_whole_json_objects_are_decoded(spark):
 def test_event_time_must_end_with_its_text(spark):
     rows = spark.createDataFrame([("2026-03-01T00:00:00Z\n",), ("2026-03-01T00:00:00Z",)], "t string")
     assert [r[0] is None for r in rows.select(parse_event_time(rows["t"])).collect()] == [True, False]
+
+
+def test_numbers_in_text_fields_keep_their_text(spark):
+    sent = ["1.50", "1e3", "-0.10", "12345678901234567890123", "7"]
+    bodies = [f'{{"n": 2.50, "a": {x}}}' for x in sent] + ['{"a": "1.50"}', '{"x": {"a": 8.10}, "a": 7.0}']
+    rows = spark.createDataFrame([(i, bytearray(b.encode())) for i, b in enumerate(bodies)], "i int, value binary")
+    found = rows.select("i", decode_json_object(F.col("value"), "a STRING, n DOUBLE")["a"]).collect()
+    assert [r[1] for r in sorted(found)] == [*sent, "1.50", "7.0"]

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARK = "wattlake_end_of_body"
+NUMBER = r"^-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 # Number tokens that the reader accepts although JSON has none of them.
 NOT_FINITE = r"([:,\[]\s*)[+-]?(?:NaN|Infinity|INF)(?=\s*[,}\]])"
 
 
 def _strict_fields(row: Column, text: Column, fields: T.StructType) -> Column:
-    """``row`` with null for values whose JSON type does not suit their field.
+    """``row`` with null for values whose JSON type does not suit their field, and
+    with numbers in text fields as they were sent.
 
-    The reader takes the text "NaN" for a number and true, {...} or [...] for a
-    text.  Only rows with such a value pay for a second look at the body.
+    The reader takes the text "NaN" for a number, true, {...} or [...] for a text,
+    and writes 1.50 as 1.5.  Only rows with such a value pay for a second look
+    at the body.
     """
     body = F.try_parse_json(F.regexp_replace(text, NOT_FINITE, "$1null"))
     suspects, strict = F.lit(False), []
@@ -23,8 +26,12 @@ def _strict_fields(row: Column, text: Column, fields: T.StructType) -> Column:
         value = row[field.name]
         kind = F.schema_of_variant(F.try_variant_get(body, f"$.{field.name}", "variant"))
         if isinstance(field.dataType, T.StringType):
-            odd = value.startswith("{") | value.startswith("[") | value.isin("true", "false")
+            odd = value.startswith("{") | value.startswith("[") | value.isin("true", "false") | value.rlike(NUMBER)
             wrong = kind.rlike("^(BOOLEAN|OBJECT|ARRAY)")
+            # A nested object may hold the same name, so the number found must be equal.
+            sent = F.regexp_extract(text, rf'"{field.name}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+            same = sent.try_cast("double") == value.try_cast("double")
+            value = F.when((kind != "STRING") & same, sent).otherwise(value)
         else:
             odd = F.isnan(value) | (F.abs(value) == float("inf"))
             wrong = kind == "STRING"
