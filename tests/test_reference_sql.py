@@ -53,7 +53,8 @@ ODD_CHECKS = ["bronze_backfill", "bronze_rejects", "gold_batch", "fact_event_loa
               "site_energy_spikes", "silent_assets_by_site", "telemetry_quality_check",
               "hierarchy_energy_rollup", "site_energy_overview", "asset_reporting_gaps",
               "fault_reading_context", "site_energy_by_asset_type", "constraint_audit",
-              "metered_energy_hourly", "asset_reliability", "dim_asset_history", "asset_register_reconciliation"]
+              "metered_energy_hourly", "asset_reliability", "dim_asset_history", "asset_register_reconciliation",
+              "topic_delivery_audit", "message_field_profile", "building_incidents", "asset_fault_rate_by_mode"]
 
 
 @pytest.mark.parametrize("name", ODD_CHECKS)

@@ -19,20 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.operators import bronze as bronze_ops
 from wattlake.operators import gold as gold_ops
-from wattlake.operators import durations, forecasts, hierarchy, quality, registers, reports
+from wattlake.operators import (
+    deliveries, durations, forecasts, hierarchy, incidents, quality, registers, reports,
+)
 from wattlake.operators import warehouse as wh
 from wattlake.operators.constraints import constraint_audit
 from wattlake.plans import versions
 from wattlake.plans.lakehouse import Lakehouse, build_lakehouse
-from wattlake.schemas import DEFAULT_AS_OF
+from wattlake.schemas import DEFAULT_AS_OF, EVENT_BODY, METADATA_BODY, TELEMETRY_BODY
 from wattlake.session import fresh_folder, pin_utc
-from wattlake.sources.logs import table_path
+from wattlake.sources.logs import read_topic_log, table_path
 
 AS_OF = DEFAULT_AS_OF
 FORECAST_FROM = datetime(2026, 3, 22, tzinfo=timezone.utc)
 SITE_ID = "site-001"
 ASSET_ID = "asset-0000001"
 
+TOPICS = {"telemetry_log": TELEMETRY_BODY, "event_log": EVENT_BODY, "metadata_log": METADATA_BODY}
+
 _lakes: dict[str, tuple[tuple[str, ...], Lakehouse]] = {}
 RAW_TABLES = ["telemetry_log", "event_log", "metadata_log", "placements", "sites"]
 _lakes_lock = threading.Lock()
@@ -400,3 +404,34 @@ def asset_fault_forecast(spark, data_dir, cutoff=FORECAST_FROM):
 def site_energy_forecast(spark, data_dir, cutoff=FORECAST_FROM):
     """Daily energy expected of every site for seven days."""
     return forecasts.site_energy_forecast(lakehouse_for(spark, data_dir).table("silver"), cutoff)
+
+
+def _topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    pin_utc(spark)
+    return {topic: read_topic_log(spark, table_path(data_dir, topic)) for topic in TOPICS}
+
+
+def topic_delivery_audit(spark, data_dir):
+    """Lost, replayed and re-sent messages of every topic partition."""
+    return deliveries.topic_delivery_audit(_topics(spark, data_dir))
+
+
+def message_field_profile(spark, data_dir):
+    """Fields and JSON types found in the message bodies of every topic."""
+    logs = _topics(spark, data_dir)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return deliveries.message_field_profile(
+        {topic: (log, [f.split()[0] for f in TOPICS[topic].split(", ")]) for topic, log in logs.items()})
+
+
+def building_incidents(spark, data_dir):
+    """A building's events that follow each other within half an hour, as incidents."""
+    lake = lakehouse_for(spark, data_dir)
+    events = wh.event_rows(wh.first_events(wh.decode_events(lake.raw("event_log"))))
+    return incidents.building_incidents(events, lake.raw("placements"))
+
+
+def asset_fault_rate_by_mode(spark, data_dir, as_of=AS_OF):
+    """Fault events per 1,000 readings of every asset and operating mode."""
+    s = _star(spark, data_dir)
+    return incidents.asset_fault_rate_by_mode(s["fact_event"], s["fact_telemetry"], as_of)

@@ -408,6 +408,67 @@ SELECT asset_id, is_placed, asset_id IN (SELECT asset_id FROM dim_asset) AS is_d
          AND p.building_id = f.building_id)) AS misplaced_readings
 FROM traced t""")
 
+LAKEHOUSE_SIZES_SQL = _q(STAR_CTES, " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {view}" for name, view in {
+        "bronze": "bronze_v", "silver": "silver", "hourly_energy": "hourly", "daily_utilization": "daily",
+        "avg_environment": "environment", "dim_site": "dim_site", "dim_building": "dim_building",
+        "dim_asset": "dim_asset", "dim_time": "dim_time", "fact_telemetry": "fact_telemetry",
+        "fact_energy": "fact_energy", "fact_event": "fact_event"}.items()))
+TOPIC_DELIVERY_AUDIT_SQL = "WITH records AS (" + " UNION ALL ".join(
+    f"SELECT '{topic}' AS topic, * FROM {topic}" for topic in ("telemetry_log", "event_log", "metadata_log")) + """),
+messages AS (
+  SELECT topic, topic_partition, topic_offset, count(*) AS records, any_value(arrival_ts) AS t, any_value(value) AS value
+  FROM records GROUP BY ALL),
+marked AS (
+  SELECT *, octet_length(value) > 0 AND row_number() OVER (
+    PARTITION BY topic, value ORDER BY t, topic_partition, topic_offset) > 1 AS resent
+  FROM messages)
+SELECT topic, topic_partition, min(topic_offset), max(topic_offset), count(*),
+  max(topic_offset) - min(topic_offset) + 1 - count(*), CAST(sum(records) - count(*) AS BIGINT), count(*) FILTER (resent)
+FROM marked GROUP BY topic, topic_partition"""
+MESSAGE_FIELD_PROFILE_SQL = _q(STAR_CTES, ", found AS (" + " UNION ALL ".join(f"""
+  SELECT '{topic}' AS topic, arrival_ts AT TIME ZONE 'UTC' AS t, ok, s, unnest(CASE WHEN ok THEN json_keys(s) ELSE [NULL] END) AS field,
+    {known} AS known FROM {view}""" for topic, view, known in (
+        ("telemetry_log", "t_obj", TELEMETRY_TEXT + TELEMETRY_NUMBERS + ["operating_mode"]),
+        ("event_log", "e_obj", EVENT_TEXT), ("metadata_log", "m_obj", META_TEXT))) + """),
+typed AS (
+  SELECT *, CASE WHEN ok THEN json_type(json_extract(s, '$."' || field || '"')) END AS kind FROM found)
+SELECT topic, field, CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE CASE WHEN ok THEN 'number' END END AS json_type,
+  count(*) AS messages, min(t), max(t), list_contains(any_value(known), field) AS is_known
+FROM typed GROUP BY topic, field, 3, ok""")
+BUILDING_INCIDENTS_SQL = _q(STAR_CTES, """,
+placed_events AS (
+  SELECT p.building_id, e.* FROM fact_event e
+  JOIN (SELECT DISTINCT building_id, asset_id FROM placements) p USING (asset_id) WHERE e.event_time IS NOT NULL),
+started AS (
+  SELECT *, coalesce(event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE, true) AS starts
+  FROM placed_events WINDOW w AS (PARTITION BY building_id ORDER BY event_time, event_id)),
+numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY building_id ORDER BY event_time, event_id) AS incident FROM started)
+SELECT building_id, min(event_time), max(event_time), count(*), count(DISTINCT asset_id),
+  first(asset_id ORDER BY event_time, event_id),
+  CASE max(CASE severity WHEN 'High' THEN 3 WHEN 'Medium' THEN 2 WHEN 'Low' THEN 1 END)
+    WHEN 3 THEN 'High' WHEN 2 THEN 'Medium' WHEN 1 THEN 'Low' END
+FROM numbered GROUP BY building_id, incident""")
+ASSET_FAULT_RATE_BY_MODE_SQL = _q(STAR_CTES, f""",
+moments AS (
+  SELECT asset_id, ingestion_timestamp AS t, min(operating_mode) AS mode FROM fact_telemetry GROUP BY ALL),
+counted AS (
+  SELECT asset_id, ingestion_timestamp AS t FROM fact_event
+  WHERE event_type = 'Fault' AND asset_id IS NOT NULL AND ingestion_timestamp >= {AS_OF} - INTERVAL 30 DAY),
+both_counts AS (
+  SELECT c.asset_id, m.mode, 0 AS readings, 1 AS faults
+  FROM counted c ASOF LEFT JOIN moments m ON c.asset_id = m.asset_id AND c.t >= m.t
+  UNION ALL SELECT asset_id, operating_mode, 1, 0 FROM fact_telemetry
+  WHERE asset_id IS NOT NULL AND ingestion_timestamp >= {AS_OF} - INTERVAL 30 DAY),
+counts AS (
+  SELECT asset_id, mode, CAST(sum(readings) AS BIGINT) AS readings, CAST(sum(faults) AS BIGINT) AS faults
+  FROM both_counts GROUP BY ALL)
+SELECT asset_id, mode, readings, faults, 1000.0 * faults / nullif(readings, 0),
+  1000.0 * sum(faults) OVER (PARTITION BY mode) / nullif(sum(readings) OVER (PARTITION BY mode), 0)
+FROM counts""")
+
 QUALITY_SQL = _q(BRONZE_CTES, """
 , counts AS (
   SELECT CAST(count(*) AS BIGINT) AS n,
@@ -582,6 +643,11 @@ ORACLES: dict[str, str] = {
     "asset_reliability": ASSET_RELIABILITY_SQL,
     "dim_asset_history": DIM_ASSET_HISTORY_SQL,
     "asset_register_reconciliation": ASSET_REGISTER_RECONCILIATION_SQL,
+    "lakehouse_rebuild": LAKEHOUSE_SIZES_SQL,
+    "topic_delivery_audit": TOPIC_DELIVERY_AUDIT_SQL,
+    "message_field_profile": MESSAGE_FIELD_PROFILE_SQL,
+    "building_incidents": BUILDING_INCIDENTS_SQL,
+    "asset_fault_rate_by_mode": ASSET_FAULT_RATE_BY_MODE_SQL,
     "telemetry_quality_check": QUALITY_SQL,
     "streaming_quality_counts": QUALITY_SQL,
     "constraint_audit": CONSTRAINT_AUDIT_SQL,

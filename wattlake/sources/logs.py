@@ -49,7 +49,7 @@ def stream_topic_log(spark: SparkSession, path: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.endswith(".parquet"):
-        path = path + "*"
+        path = f"{path[:-1]}[{path[-1]}]"  # a pattern that matches this name only
     log = reader.parquet(path)
     return log.repartition(spark.sparkContext.defaultParallelism) if spread else log
 
