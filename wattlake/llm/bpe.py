@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wattlake.llm.tables import Remembered, text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 WORDS_PER_QUERY = 30_000
 
 # One round for each merge.  A row is a token at a byte position of a word.  The
