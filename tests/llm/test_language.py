@@ -1,4 +1,6 @@
+import math
 import random
+import re
 
 from tests.llm.conftest import ODD_TEXTS
 from wattlake.llm import language
@@ -47,6 +49,45 @@ def test_odd_rows_do_not_depend_on_their_neighbours(spark, documents):
         assert alone["lang_pred"] == rows[i]["lang_pred"] and abs(alone["score"] - rows[i]["score"]) < 1e-6
 
 
+def test_only_letters_count(spark, documents):
+    profiles = language.learn_profiles(documents(labelled(random.Random(5), 10)))
+    signs = ["— … “ ”", "€ 100", "😀👍🏽", "\u00a0\u3000", "١٢٣ ½", "\u0301", "12:30 + 4"]
+    rows = language.identify_languages(documents(signs + ["“verschung” — 😀", "verschung"]), profiles).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in rows[:-2]] == ["und"] * len(signs)
+    assert rows[-1]["lang_pred"] == "bb" and rows[-2]["shares"] == rows[-1]["shares"]
+
+
+def slow_shares(text, profiles, chosen, steps):
+    """Proportions of the chosen languages, one word and one step at a time."""
+    def bucket(a, b, c):
+        return max((((a << 16 | b << 8 | c) * 2654435761) % 2 ** 32) >> 16, 1)
+
+    words = []
+    data = text.encode() + b"  "
+    for found in re.finditer(rb"[^ ]+", data):
+        spots = range(found.start(), found.end() + 1)
+        words.append([sum(float(profiles.log_probs[bucket(*data[i:i + 3]), k]) for i in spots if i + 2 < len(text.encode()))
+                      for k in chosen])
+    shares = [1 / len(chosen)] * len(chosen)
+    for _ in range(steps):
+        sums = [0.0] * len(chosen)
+        for scores in words:
+            joint = [s * math.exp(x - max(scores)) for s, x in zip(shares, scores)]
+            sums = [a + j / sum(joint) for a, j in zip(sums, joint)]
+        shares = [x / len(words) for x in sums]
+    return shares
+
+
+def test_shares_equal_a_slow_calculation(spark, documents):
+    draw = random.Random(6)
+    profiles = language.learn_profiles(documents(labelled(draw, 20)))
+    text = prose(draw, "aa", 40) + " " + prose(draw, "cc", 25)
+    row = language.identify_languages(documents([text]), profiles).first()
+    expected = slow_shares(text, profiles, [profiles.languages.index(x) for x in row["languages"]], language.EM_STEPS)
+    assert row["languages"] == ["aa", "cc"]
+    assert all(abs(a - b) < 1e-3 for a, b in zip(row["shares"], expected))
+
+
 def test_without_labels_or_documents(spark, documents):
     nothing = language.learn_profiles(documents([]))
     assert nothing.languages == []

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -67,6 +68,21 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark, documents):
     assert sorted(once + once) == sorted(rows)
 
 
+def test_long_unbroken_words():
+    codec = bpe.Codec(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    reference = tiktoken.Encoding("reference", pat_str=bpe.SPLIT_PATTERN, special_tokens={},
+                                  mergeable_ranks=codec.ids)
+    draw = random.Random(7)
+    alphabets = ["a", "ab", "=-", "aeinrst", "的一是不了人我在有", "".join(map(chr, range(0x4E00, 0x5200))), "üßéñ"]
+    texts = ["".join(draw.choices(letters, k=length)) for letters in alphabets for length in (90, 101, 400, 1501)]
+    for text, ids in zip(texts, codec.encode(texts).to_pylist(), strict=True):
+        assert ids == reference.encode_ordinary(text)
+    # Every token of the vocabulary comes out of merges of lower rank, on which the order of merges rests.
+    tokens = [(str(i), token) for token, i in codec.ids.items() if len(token) > 1]
+    codec._contract(bpe.CONTRACT_WORDS, tokens)
+    assert all(codec.words.known[i] == int(i).to_bytes(4, "little") for i, _ in tokens)
+
+
 def test_words_are_forgotten_but_not_wrong():
     words = Remembered(3)
     for wanted in ({"a", "b"}, {"a", "c", "d"}, {"a", "e"}, {"b", "a"}):

@@ -24,6 +24,9 @@ from wattlake.llm.tables import Remembered, text_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 800_000
 WORDS_PER_QUERY = 30_000
+# Words with more bytes, such as whole sentences without spaces, contract all
+# places of their best pair in one round.
+LONG_WORD = 100
 
 # One round for each merge.  A row is a token at a byte position of a word.  The
 # choice of a word packs the rank of its best pair and that pair's position; the
@@ -49,6 +52,32 @@ WITH RECURSIVE tokens(word, pos, id) USING KEY (word, pos) AS (
 SELECT word, id FROM tokens WHERE id IS NOT NULL ORDER BY word, pos
 """
 
+# The same for long words, in one round for each distinct merge: every place of a
+# word's best pair is contracted from left to right.  A pair that such a merge
+# creates always ranks after it, so the order of merges stays the same.  In a row
+# of overlapping places, as in "aaaa", every second one counts.
+CONTRACT_LONG_WORDS = """
+WITH RECURSIVE tokens(word, pos, id) USING KEY (word, pos) AS (
+    SELECT word, pos, id FROM letters
+    UNION ALL
+    SELECT word, pos, CASE WHEN place % 2 = 1 THEN best
+                           WHEN lag(place) OVER (PARTITION BY word ORDER BY pos) % 2 = 1 THEN NULL ELSE id END
+    FROM (
+        SELECT word, pos, id, best, nth - coalesce(max(CASE WHEN merged IS DISTINCT FROM best THEN nth END)
+                                                   OVER (PARTITION BY word ORDER BY pos), 0) AS place
+        FROM (
+            SELECT word, pos, pairs.id, nth, merges.id AS merged, min(merges.id) OVER (PARTITION BY word) AS best
+            FROM (SELECT word, pos, id, lead(id) OVER (PARTITION BY word ORDER BY pos) AS following,
+                         row_number() OVER (PARTITION BY word ORDER BY pos) AS nth
+                  FROM tokens WHERE id IS NOT NULL) pairs
+            LEFT JOIN merges ON merges.pair = (pairs.id::BIGINT << 32) | following
+        )
+        WHERE best IS NOT NULL
+    )
+)
+SELECT word, id FROM tokens WHERE id IS NOT NULL ORDER BY word, pos
+"""
+
 JOIN_BYTES = """
 SELECT text, string_agg(piece, '' ORDER BY pos) AS piece
 FROM ids JOIN vocabulary USING (id) GROUP BY text
@@ -100,12 +129,16 @@ class Codec:
         whole = [self.ids.get(c) for c in coded]
         self.words.known.update((w, np.int32(i).tobytes()) for w, i in zip(words, whole) if i is not None)
         rest = [(w, c) for w, c, i in zip(words, coded, whole) if i is None]
-        for at in range(0, len(rest), WORDS_PER_QUERY):
-            some = rest[at:at + WORDS_PER_QUERY]
+        self._contract(CONTRACT_WORDS, [x for x in rest if len(x[1]) <= LONG_WORD])
+        self._contract(CONTRACT_LONG_WORDS, [x for x in rest if len(x[1]) > LONG_WORD])
+
+    def _contract(self, sql: str, words: list[tuple[str, bytes]]) -> None:
+        for at in range(0, len(words), WORDS_PER_QUERY):
+            some = words[at:at + WORDS_PER_QUERY]
             lengths = np.array([len(c) for _, c in some])
             letters = np.frombuffer(b"".join(c for _, c in some), np.uint8)
             starts = np.cumsum(lengths) - lengths
-            found = self._query(CONTRACT_WORDS, letters=pa.table({
+            found = self._query(sql, letters=pa.table({
                 "word": np.repeat(np.arange(len(some), dtype=np.int32), lengths),
                 "pos": (np.arange(len(letters)) - np.repeat(starts, lengths)).astype(np.int32),
                 "id": self.bytes_to_ids[letters]}))
@@ -168,7 +201,8 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     ``ranks`` is the content of a tiktoken rank file.  Each match of the split
     pattern is encoded by itself; strings of special tokens are ordinary text.
     Null and empty texts have no ids.  Distinct words are encoded once and
-    remembered.  The cost of one unbroken word grows with the square of its length.
+    remembered.  The cost of one unbroken word grows with its length times the number
+    of distinct merges in it.
     """
     return _with_codec(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ranks,
                        _encoded, "doc_id long, ids array<int>")

@@ -24,7 +24,10 @@ from wattlake.llm.tables import text_slices
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
 EM_STEPS = 12
-# Every byte that is no letter separates words; bytes above 127 belong to letters.
+# Signs beyond ASCII that belong to no word, such as dashes, quotes and emoji.
+SIGNS = r"[^\x00-\x7F\p{L}\p{M}]+"
+# Every byte that is no letter separates words; bytes above 127 belong to letters,
+# once the signs are gone.
 _LETTERS = np.full(256, 32, np.uint8)
 _LETTERS[97:123] = np.arange(97, 123)
 _LETTERS[128:] = np.arange(128, 256)
@@ -42,6 +45,7 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Letters of all texts in one byte array, each text's start and end in it,
     and the bucket of the trigram at each byte; bucket 0 stands for no trigram."""
     texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    texts = pc.if_else(pc.match_substring_regex(texts, r"\p{L}"), pc.replace_substring_regex(texts, SIGNS, " "), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     letters = _LETTERS[np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]] if data else np.zeros(0, np.uint8)
