@@ -2,6 +2,7 @@
 scan, and top-k reports keep a bounded heap instead of sorting everything."""
 
 import os
+import re
 
 import pytest
 
@@ -54,3 +55,9 @@ def test_per_asset_picks_combine_before_the_shuffle(spark, folder, capsys):
     assert "partial_max_by" in text
     gaps = plan_text(queries.asset_reporting_gaps(spark, folder), capsys)
     assert "partial_min" in gaps and "partial_max" in gaps
+
+
+@pytest.mark.parametrize("name", ["silent_assets", "silent_assets_by_site", "frequent_fault_assets"])
+def test_recent_windows_read_only_their_days(spark, folder, capsys, name):
+    text = plan_text(getattr(queries, name)(spark, folder), capsys)
+    assert re.search(r"PartitionFilters: \[.*ingestion_date#\d+ >= 2026-0", text)

@@ -19,7 +19,7 @@ import threading
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +29,17 @@ from wattlake.operators import gold as gold_ops
 from wattlake.operators import silver as silver_ops
 from wattlake.operators import warehouse as wh
 from wattlake.schemas import (
-    BRONZE_SCHEMA, HOURLY_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_COLUMNS,
+    BRONZE_SCHEMA, FACT_EVENT_COLUMNS, FACT_EVENT_SCHEMA, FACT_TELEMETRY_COLUMNS, FACT_TELEMETRY_SCHEMA,
+    HOURLY_SCHEMA, INGESTION_DATE, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_COLUMNS, as_utc,
 )
 from wattlake.sources.batches import is_batch_table, read_batches
 from wattlake.sources.logs import read_topic_log, table_path
 from wattlake.sources.tables import overwrite_table, read_table
 
-# Tables partitioned by event date, so late data rewrites only its dates.
-PARTITIONS = {"silver": ["date"], "gold/hourly_energy": ["date"]}
+# Silver and gold are partitioned by event date, so late data rewrites only its
+# dates; facts by ingestion date, so reports on recent days read only those.
+PARTITIONS = {"silver": ["date"], "gold/hourly_energy": ["date"],
+              "fact_telemetry": [INGESTION_DATE], "fact_event": [INGESTION_DATE]}
 # Columns each file of a fact is sorted by, so lookups by asset or site
 # read only the row groups that hold it.
 SORTED_BY = {"fact_telemetry": ["asset_id", "ingestion_timestamp"],
@@ -44,7 +47,9 @@ SORTED_BY = {"fact_telemetry": ["asset_id", "ingestion_timestamp"],
              "fact_event": ["asset_id", "ingestion_timestamp"]}
 SCHEMAS = {"bronze": BRONZE_SCHEMA, "silver": SILVER_SCHEMA,
            "gold/hourly_energy": HOURLY_SCHEMA}
-COLUMNS = {"silver": SOURCE_COLUMNS + SILVER_COLUMNS,
+FACT_SCHEMAS = {"fact_telemetry": FACT_TELEMETRY_SCHEMA, "fact_event": FACT_EVENT_SCHEMA}
+COLUMNS = {"fact_telemetry": FACT_TELEMETRY_COLUMNS, "fact_event": FACT_EVENT_COLUMNS,
+           "silver": SOURCE_COLUMNS + SILVER_COLUMNS,
            "gold/hourly_energy": [f.name for f in HOURLY_SCHEMA.fields]}
 
 STAR_TABLES = ["dim_site", "dim_building", "dim_asset", "dim_time", "fact_telemetry",
@@ -83,9 +88,14 @@ class Lakehouse:
             needs, build = BUILD_STEPS[name]
             for dependency in needs:
                 self.ensure(dependency)
-            overwrite_table(build(self), self.path(name), partition_by=PARTITIONS.get(name),
-                            sort_within=SORTED_BY.get(name), fmt=self.fmt)
-            self._built.add(name)
+            self._store(name, build(self))
+
+    def _store(self, name: str, df: DataFrame) -> None:
+        if name in FACT_SCHEMAS:
+            df = df.withColumn(INGESTION_DATE, F.to_date("ingestion_timestamp"))
+        overwrite_table(df, self.path(name), partition_by=PARTITIONS.get(name),
+                        sort_within=SORTED_BY.get(name), fmt=self.fmt)
+        self._built.add(name)
 
     def raw(self, name: str) -> DataFrame:
         """A raw input table (topic log or register)."""
@@ -99,13 +109,21 @@ class Lakehouse:
         self.ensure(name)
         if name in SCHEMAS and is_batch_table(self.spark, self.path(name)):  # filled by a stream
             return read_batches(self.spark, self.path(name), SCHEMAS[name])
-        return read_table(self.spark, self.path(name), schema=SCHEMAS.get(name),
+        return read_table(self.spark, self.path(name), schema=SCHEMAS.get(name) or FACT_SCHEMAS.get(name),
                           columns=COLUMNS.get(name), fmt=self.fmt)
 
+    def ingested_since(self, name: str, as_of: datetime, window: timedelta) -> DataFrame:
+        """The part of a fact that was ingested within ``window`` before ``as_of``, or
+        later, in whole days; folders of earlier days are not read.  Of tables stored
+        without these folders, this is every row."""
+        self.ensure(name)
+        first = (as_utc(as_of) - window).astimezone(timezone.utc).date()
+        day = F.col(INGESTION_DATE)
+        return (read_table(self.spark, self.path(name), schema=FACT_SCHEMAS[name], fmt=self.fmt)
+                .where(day.isNull() | (day >= F.lit(first))).select(*COLUMNS[name]))
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        overwrite_table(df, self.path(name), partition_by=PARTITIONS.get(name),
-                        sort_within=SORTED_BY.get(name), fmt=self.fmt)
-        self._built.add(name)
+        self._store(name, df)
         return self.table(name)
 
     def star(self) -> "StarTables":

@@ -13,7 +13,7 @@ site and asset.
 from __future__ import annotations
 
 import threading
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -235,19 +235,21 @@ def site_avg_daily_energy(spark, data_dir):
 
 def frequent_fault_assets(spark, data_dir, as_of=AS_OF):
     """Assets with more than ten Fault events ingested in the last 30 days."""
-    return reports.frequent_fault_assets(_star(spark, data_dir)["fact_event"], as_of, 30, 10)
+    events = lakehouse_for(spark, data_dir).ingested_since("fact_event", as_of, timedelta(days=30))
+    return reports.frequent_fault_assets(events, as_of, 30, 10)
 
 
 def silent_assets(spark, data_dir, as_of=AS_OF):
     """Known assets with no reading ingested in the last 24 hours."""
-    s = _star(spark, data_dir)
-    return reports.silent_assets(s["dim_asset"], s["fact_telemetry"], as_of, 24)
+    lake = lakehouse_for(spark, data_dir)
+    readings = lake.ingested_since("fact_telemetry", as_of, timedelta(hours=24))
+    return reports.silent_assets(lake.table("dim_asset"), readings, as_of, 24)
 
 
 def silent_assets_by_site(spark, data_dir, as_of=AS_OF):
     """Silent assets with the building and site they are placed in."""
     s = _star(spark, data_dir)
-    silent = reports.silent_assets(s["dim_asset"], s["fact_telemetry"], as_of, 24)
+    silent = silent_assets(spark, data_dir, as_of)
     return reports.silent_assets_by_site(silent, s["dim_asset"].join(s["dim_building"], "building_id"))
 
 

@@ -116,6 +116,17 @@ OPERATING_MODES = ["Normal", "Idle", "Maintenance", "Fault"]
 # else goes by the current time unless told otherwise.
 DEFAULT_AS_OF = datetime(2026, 3, 28, 12, 0, 0, tzinfo=timezone.utc)
 
+# The two facts with ingestion times are stored by the day of ingestion (UTC).
+INGESTION_DATE = "ingestion_date"
+FACT_TELEMETRY_SCHEMA = (
+    "telemetry_id string, time_id bigint, site_id string, building_id string, asset_id string, "
+    "temperature decimal(5,2), humidity decimal(5,2), pressure decimal(6,2), vibration decimal(5,2), "
+    "power_consumption decimal(10,2), operating_mode string, ingestion_timestamp timestamp, "
+    f"{INGESTION_DATE} date")
+FACT_EVENT_SCHEMA = (
+    "event_id string, time_id bigint, asset_id string, event_type string, severity string, "
+    f"message string, ingestion_timestamp timestamp, {INGESTION_DATE} date")
+
 
 def as_utc(ts: datetime) -> datetime:
     """Treat a naive datetime as UTC."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None,
                columns: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Snapshot of a stored table.
 
