@@ -23,12 +23,11 @@ def decode_telemetry(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Source coordinates are kept, plus any log columns named in ``keep``.
     """
     body = decode_json_object(F.col("value"), TELEMETRY_BODY)
-    # Decode into one struct first and expand it in a second projection, so
-    # the body is parsed once rather than once per field.
-    return log.select(*SOURCE_COLUMNS, *keep, body.alias("body"),
-                      F.col("arrival_ts").alias("ingestion_timestamp")).select(
-        *SOURCE_COLUMNS, *keep, *[F.col("body").getField(f).alias(f) for f in TELEMETRY_FIELDS],
-        "ingestion_timestamp")
+    # Expanded by a generator, the body is parsed once: filters on its fields stay
+    # behind it, where a projection would let each of them parse the body again.
+    return log.select(*SOURCE_COLUMNS, *keep, F.col("arrival_ts").alias("ingestion_timestamp"),
+                      F.inline_outer(F.array(body))).select(
+        *SOURCE_COLUMNS, *keep, *TELEMETRY_FIELDS, "ingestion_timestamp")
 
 
 def flag_validity(decoded: DataFrame) -> DataFrame:

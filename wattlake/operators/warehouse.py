@@ -63,7 +63,7 @@ def asset_buildings(placements: DataFrame) -> DataFrame:
 
 def decode_metadata(log: DataFrame) -> DataFrame:
     body = decode_json_object(F.col("value"), METADATA_BODY)
-    return log.select(*ARRIVAL_ORDER, body.alias("m")).select(*ARRIVAL_ORDER, "m.*")
+    return log.select(*ARRIVAL_ORDER, F.inline_outer(F.array(body)))  # parsed once, also if filtered
 
 
 def newest_metadata(decoded: DataFrame) -> DataFrame:
@@ -102,8 +102,8 @@ def minute_rows(times: DataFrame) -> DataFrame:
     minute 0 of each hour seen."""
     minutes = (times.where(F.col("t").isNotNull())
                .select(F.date_trunc("minute", "t").alias("t")).distinct())
-    hours = minutes.select(F.date_trunc("hour", "t").alias("t"))
-    return (minutes.union(hours).distinct()
+    # One pass gives both; a union would read and decode the times twice.
+    return (minutes.select(F.explode(F.array("t", F.date_trunc("hour", "t"))).alias("t")).distinct()
             .select(minute_key(F.col("t")).alias("time_id"),
                     F.to_date("t").alias("date"),
                     F.hour("t").alias("hour"),
@@ -171,7 +171,7 @@ def fact_energy(hourly: DataFrame, as_of: datetime) -> DataFrame:
 
 def decode_events(log: DataFrame) -> DataFrame:
     body = decode_json_object(F.col("value"), EVENT_BODY)
-    return log.select(*ARRIVAL_ORDER, body.alias("e")).select(*ARRIVAL_ORDER, "e.*")
+    return log.select(*ARRIVAL_ORDER, F.inline_outer(F.array(body)))  # parsed once, also if filtered
 
 
 def first_events(decoded: DataFrame) -> DataFrame:
