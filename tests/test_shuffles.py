@@ -1,9 +1,9 @@
-"""Large tables are shuffled as they are, and message bodies are parsed once."""
+"""Keys are shuffled before they are counted, and message bodies are parsed once."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from wattlake.operators import bronze, warehouse
+from wattlake.operators import bronze, constraints, warehouse
 from wattlake.sources.logs import read_topic_log
 
 
@@ -23,6 +23,25 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def before_shuffle_by(df, key):
+    """The plan from the scan to the first shuffle by ``key``."""
+    below = plan(df).rpartition(f"Exchange hashpartitioning({key}#")[2]
+    assert "Scan" in below
+    return below.partition("Scan")[0]
+
+
+def test_keys_meet_before_they_are_counted(spark, log, tmp_path):
+    columns = dict.fromkeys(c for _, c, _, _ in constraints.FOREIGN_KEYS)
+    keys = dict.fromkeys(k for _, k in constraints.PRIMARY_KEYS)
+    values = [F.lit("x").alias(c) for c in dict.fromkeys([*columns, *keys, "date", "hour", "minute"])]
+    log.select(*values).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    audit = constraints.constraint_audit({t: rows for t, _ in constraints.PRIMARY_KEYS})
+    assert "Aggregate" not in before_shuffle_by(audit, "telemetry_id")
+    found = {(r.table_name, r.constraint_name): r.violations for r in audit.collect()}
+    assert found["fact_telemetry", "primary_key"] == 19
+
+
 @pytest.mark.parametrize("decode", [bronze.decode_telemetry, warehouse.decode_events, warehouse.decode_metadata])
 def test_a_filter_does_not_parse_the_body_again(log, decode):
     above, generator, below = plan(decode(log).where(F.col("asset_id") == "a")).partition("Generate")

@@ -76,7 +76,9 @@ def constraint_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (table_name, constraint_name) with its violation count."""
     rows = []
     for table, key in PRIMARY_KEYS:
-        counts = tables[table].agg(
+        # Keys hardly repeat, so equal ones meet before they are counted, not after
+        # each task has filled its memory with keys of its own.
+        counts = tables[table].select(key).repartition(key).agg(
             (F.count(F.lit(1)) - F.count_distinct(key)).alias("violations"))
         rows.append(_row(table, "primary_key", counts))
     time_checks = tables["dim_time"].agg(
