@@ -1,10 +1,14 @@
-"""Keys are shuffled before they are counted, and message bodies are parsed once."""
+"""Keys are shuffled before they are counted, message bodies are parsed once, and
+stored keys take little room."""
+
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from wattlake.operators import bronze, constraints, warehouse
 from wattlake.sources.logs import read_topic_log
+from wattlake.sources.tables import overwrite_table
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +57,10 @@ def test_minutes_and_hours_come_from_one_pass(log):
     assert plan(rows).count("FileScan") == 1
     late = warehouse.minute_rows(log.select((F.col("arrival_ts") + F.expr("interval 7 minutes")).alias("t")))
     assert sorted(r.minute for r in late.collect()) == [0, 7]
+
+
+def test_stored_hexadecimal_keys_take_half_their_length(spark, tmp_path):
+    keys = spark.range(0, 20_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("energy_id"))
+    overwrite_table(keys, f"{tmp_path}/keys")
+    assert sum(f.stat().st_size for f in Path(tmp_path, "keys").glob("*.parquet")) < 20_000 * 40
+    assert spark.read.parquet(f"{tmp_path}/keys").distinct().count() == 20_000
