@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from wattlake.operators import bronze, constraints, warehouse
-from wattlake.sources.logs import read_topic_log
+from wattlake.operators import bronze, constraints, durations, warehouse
+from wattlake.sources.logs import read_topic_log, unique_messages
 from wattlake.sources.tables import overwrite_table
 
 
@@ -59,6 +59,27 @@ def test_minutes_and_hours_come_from_one_pass(log):
     assert sorted(r.minute for r in late.collect()) == [0, 7]
 
 
+def test_copies_of_a_message_meet_before_they_are_compared(log):
+    assert "Aggregate" not in before_shuffle_by(unique_messages(log), "topic_partition")
+    assert unique_messages(log.union(log)).count() == 20
+
+
+def test_metered_energy_reads_and_moves_readings_once(log):
+    silver = log.select(F.col("value").cast("string").alias("asset_id"), F.col("arrival_ts").alias("event_time"),
+                        F.col("topic_offset").cast("double").alias("power_consumption"))
+    text = plan(durations.metered_energy_hourly(silver))
+    assert text.count("FileScan") == 1 and text.count("Exchange hashpartitioning") == 2
+
+
+def test_a_task_may_hold_more_dates_than_it_keeps_files_open(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 1).select("id", (F.col("id") % 40).cast("string").alias("date"))
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    overwrite_table(rows, f"{tmp_path}/dates", partition_by=["date"])
+    stored = spark.read.parquet(f"{tmp_path}/dates")
+    assert stored.where(F.col("id") % 40 == F.col("date")).distinct().count() == stored.count() == 400
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def test_stored_hexadecimal_keys_take_half_their_length(spark, tmp_path):
     keys = spark.range(0, 20_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("energy_id"))
     overwrite_table(keys, f"{tmp_path}/keys")

@@ -10,7 +10,7 @@ makes the group's sum and mean NaN.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -26,16 +26,20 @@ def exact_sum(c: Column) -> Column:
     return F.when(_not_exact(c) > 0, F.sum(c)).otherwise(F.sum(c.try_cast(_EXACT)).cast("double"))
 
 
-def exact_mean(c: Column) -> Column:
-    """Mean of a two-decimal double column, each non-null row weighing once.
+def exact_mean(c: Column, window: WindowSpec | None = None) -> Column:
+    """Mean of a two-decimal double column, each non-null row weighing once;
+    of a group, or of each row's ``window``.
 
     The exact decimal sum is divided by the count in decimal arithmetic (20
     decimal places) and rounded to a double once, so 0.21 / 3 gives 0.07.
     """
-    total = F.sum(c.try_cast(_EXACT)).try_cast(DecimalType(20, 2))
-    exact = F.try_divide(total, F.count(c).cast(DecimalType(20, 0))).cast("double")
-    fallback = (_not_exact(c) > 0) | (F.count(c) > 0) & total.isNull()
-    return F.when(fallback, F.avg(c)).otherwise(exact)
+    def over(aggregate: Column) -> Column:
+        return aggregate.over(window) if window else aggregate
+
+    total, count = over(F.sum(c.try_cast(_EXACT))).try_cast(DecimalType(20, 2)), over(F.count(c))
+    exact = F.try_divide(total, count.cast(DecimalType(20, 0))).cast("double")
+    fallback = (over(_not_exact(c)) > 0) | (count > 0) & total.isNull()
+    return F.when(fallback, over(F.avg(c))).otherwise(exact)
 
 
 def fixed_point(c: Column, precision: int, scale: int) -> Column:

@@ -1,9 +1,9 @@
 """Figures that depend on how long an asset stayed as its last reading said.
 
 Every reading holds until the asset's next one.  To find that one without putting
-all readings of a busy asset into one task, time is cut into days: windows run
-inside one asset-day, and a second, small window over one row per asset-day
-links each day to the next that has readings.
+all readings of a busy asset into one task, time is cut into days or hours: windows
+run inside one of them, and a second, small window over one row for each links it
+to the asset's next that has readings.
 """
 
 from __future__ import annotations
@@ -46,19 +46,35 @@ def metered_energy_hourly(silver: DataFrame, gap_hours: int = 6) -> DataFrame:
     asset's last reading, and where none follows within ``gap_hours``, the
     power is unknown and adds nothing.
     """
-    power = F.col("power_consumption")
-    points = (silver.where(F.col("event_time").isNotNull() & (F.abs(power) < float("inf")))
-              .groupBy("asset_id", "event_time").agg(exact_mean(power).alias("watts")))
-    start, end = F.unix_micros("event_time"), F.unix_micros("next.time")
-    held = (with_next(points, "asset_id", "event_time", "watts")
-            .select("asset_id", "watts", start.alias("start"), end.alias("end"))
-            .where(F.col("end") - F.col("start") <= gap_hours * HOUR_MICROS)
-            .withColumn("hour", F.explode(F.sequence(F.floor(F.col("start") / HOUR_MICROS),
-                                                     F.floor((F.col("end") - 1) / HOUR_MICROS)))))
-    micros = (F.least("end", (F.col("hour") + 1) * HOUR_MICROS) - F.greatest("start", F.col("hour") * HOUR_MICROS))
-    return (held.withColumn("micros", micros).groupBy("asset_id", "hour")
-            .agg(F.sum("micros").alias("micros"), F.sum(F.col("watts") * F.col("micros")).alias("work"))
-            .select("asset_id", F.timestamp_micros(F.col("hour") * HOUR_MICROS).alias("hour"),
+    power, gap = F.col("power_consumption"), gap_hours * HOUR_MICROS
+    start, hour = F.col("start"), F.col("hour")
+    readings = (silver.where(F.col("event_time").isNotNull() & (F.abs(power) < float("inf")))
+                .select("asset_id", F.unix_micros("event_time").alias("start"), power.alias("power"))
+                .withColumn("hour", F.floor(start / HOUR_MICROS)).repartition("asset_id", "hour"))
+    # Both windows use one sort inside each asset-hour, so readings move once; what
+    # links the hours of an asset is one row for each of them.
+    same_time = Window.partitionBy("asset_id", "hour", "start")
+    in_hour = Window.partitionBy("asset_id", "hour").orderBy("start")
+    points = (readings.withColumn("watts", exact_mean(F.col("power"), same_time))
+              .withColumn("next", F.lead("start").over(in_hour))
+              .where(F.col("next").isNull() | (F.col("next") > start)))
+    held = F.when(F.col("next") - start <= gap, F.col("next") - start)
+    hours = points.groupBy("asset_id", "hour").agg(
+        F.sum(held).alias("micros"), F.sum(F.col("watts") * held).alias("work"),
+        F.min("start").alias("first"), F.max("start").alias("last"), F.max_by("watts", "start").alias("watts"))
+    following = F.lead("first").over(Window.partitionBy("asset_id").orderBy("hour"))
+    end, covered = F.col("end"), F.col("covered")
+    after_last = F.when(end.isNotNull(), F.least(end, (covered + 1) * HOUR_MICROS)
+                        - F.greatest("last", covered * HOUR_MICROS)).otherwise(0)
+    own = covered == hour
+    return (hours.withColumn("end", following)
+            .withColumn("end", F.when(end - F.col("last") <= gap, end))
+            .withColumn("covered", F.explode(F.sequence(hour, F.coalesce(F.floor((end - 1) / HOUR_MICROS), hour))))
+            .groupBy("asset_id", "covered")
+            .agg(F.sum(after_last + F.coalesce(F.when(own, F.col("micros")), F.lit(0))).alias("micros"),
+                 F.sum(F.col("watts") * after_last + F.coalesce(F.when(own, F.col("work")), F.lit(0.0))).alias("work"))
+            .where(F.col("micros") > 0)
+            .select("asset_id", F.timestamp_micros(covered * HOUR_MICROS).alias("hour"),
                     _seconds(F.col("micros"), 10).alias("covered_seconds"),
                     (F.col("work") / (1000.0 * HOUR_MICROS)).alias("energy_kwh")))
 

@@ -9,12 +9,16 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 # One folder name per Python process, so separate runs never share state.
 RUN_ID = uuid.uuid4().hex[:12]
 _lock = threading.Lock()
+# Files of different partition values that one task may write at a time.
+OPEN_FILES = 16
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -50,6 +54,21 @@ def pin_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks that hold few partition values write them without sorting first.
+
+    A task with more than ``OPEN_FILES`` values sorts the rest of its rows.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

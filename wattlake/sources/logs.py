@@ -77,12 +77,14 @@ def unique_messages(df: DataFrame) -> DataFrame:
     """One row per (topic_partition, topic_offset).
 
     Replayed copies are identical rows, so in a batch a plain ``distinct``
-    collapses them with a hash aggregate; the source coordinates make every
-    message's row unique, so this never merges two messages and never skews.
+    collapses them; the source coordinates make every message's row unique, so
+    this never merges two messages and never skews.  Copies are brought together
+    first: hardly any lie in the same part of the log, where looking for them
+    would only fill memory.
     Callers project away bulky columns first to keep the shuffle small.  On a
     stream only the key is kept in the state store, so later copies are
     dropped whichever batch they arrive in.
     """
     if df.isStreaming:
         return df.dropDuplicates(["topic_partition", "topic_offset"])
-    return df.distinct()
+    return df.repartition("topic_partition", "topic_offset").distinct()

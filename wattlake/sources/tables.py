@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wattlake.session import unsorted_writes
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None,
                columns: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
@@ -54,7 +58,8 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if fmt == "parquet":
         writer = writer.option("compression", "zstd")
-    writer.save(path)
+    with unsorted_writes(df.sparkSession) if partition_by and not sort_within else nullcontext():
+        writer.save(path)
 
 
 def append_stream(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
