@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType
 
+from wattlake.session import unsorted_writes
+
 MERGED_BYTES = 1 << 30
 KEY = "batches"
 
@@ -71,7 +73,8 @@ def write_batch(df: DataFrame, path: str, name: str, partition_by: list[str] | N
     if fs.exists(hadoop_path(spark, target)[0]):
         return False
     try:
-        df.write.partitionBy(*partition_by or []).parquet(staged)
+        with unsorted_writes(spark):
+            df.write.partitionBy(*partition_by or []).parquet(staged)
         if guard:
             guard()
         return publish(spark, staged, target)
