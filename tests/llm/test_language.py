@@ -1,6 +1,9 @@
 import math
 import random
 import re
+import tracemalloc
+
+import pyarrow as pa
 
 from tests.llm.conftest import ODD_TEXTS
 from wattlake.llm import language
@@ -93,3 +96,14 @@ def test_without_labels_or_documents(spark, documents):
     assert nothing.languages == []
     assert language.identify_languages(documents(["text"]), nothing).first()["lang_pred"] == "und"
     assert language.identify_languages(documents([]), nothing).count() == 0
+
+
+def test_memory_does_not_grow_with_the_batch():
+    text = prose(random.Random(7), "aa", 300)
+    batch = pa.RecordBatch.from_pydict({"text": [text] * 4_000, "lang": ["aa"] * 4_000})
+    tracemalloc.start()
+    counted = list(language._count_trigrams(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert batch.nbytes > 4 << 20 and peak < 50 << 20
+    assert sum(counted[0].column("n").to_pylist()) == 4_000 * len(text.encode())

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -90,3 +91,14 @@ def test_words_are_forgotten_but_not_wrong():
         words.known.update((w, w.encode()) for w in new)
         assert wanted <= words.known.keys()
     assert len(words.known) <= 4
+
+
+def test_workers_free_the_vocabulary_when_they_go_on_to_other_tasks(spark, documents):
+    docs = documents(["some text"] * 40)
+    bpe.encode_texts(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken")).collect()
+
+    def codecs_held(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"held": [len(bpe.Codec._open)]})
+
+    assert {r["held"] for r in docs.select("doc_id").mapInArrow(codecs_held, "held long").collect()} == {0}

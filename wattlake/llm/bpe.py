@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ WORDS_PER_QUERY = 30_000
 # Words with more bytes, such as whole sentences without spaces, contract all
 # places of their best pair in one round.
 LONG_WORD = 100
+# Text taken at a time.  Its words and decoded tokens need many times its size in memory.
+TEXT_BYTES = 1 << 20
 
 # One round for each merge.  A row is a token at a byte position of a word.  The
 # choice of a word packs the rank of its best pair and that pair's position; the
@@ -87,7 +91,8 @@ FROM ids JOIN vocabulary USING (id) GROUP BY text
 class Codec:
     """The tables of one vocabulary in a DuckDB connection of this process."""
 
-    _open: dict[bytes, Codec] = {}
+    # A worker drops a broadcast once a task does not use it, and its codec with it.
+    _open: WeakKeyDictionary[Broadcast[bytes], Codec] = WeakKeyDictionary()
 
     def __init__(self, ranks: bytes) -> None:
         self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
@@ -112,11 +117,15 @@ class Codec:
             self.db.unregister("loaded")
 
     @classmethod
-    def of(cls, ranks: bytes) -> Codec:
-        """The codec of this Python worker, with the words it has seen."""
-        if ranks not in cls._open:
-            cls._open[ranks] = cls(ranks)
-        return cls._open[ranks]
+    def of(cls, model: Broadcast[bytes]) -> Codec:
+        """The codec of this Python worker, with the words it has seen.
+
+        It is kept from task to task, but not for tasks without this vocabulary:
+        they need the memory themselves.
+        """
+        if model not in cls._open:
+            cls._open[model] = cls(model.value)
+        return cls._open[model]
 
     def _query(self, sql: str, **tables: pa.Table) -> pa.Table:
         for name, table in tables.items():
@@ -175,9 +184,9 @@ def _with_codec(rows: DataFrame, ranks: bytes, convert, schema: str) -> DataFram
     model = rows.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec.of(model.value)
+        codec = Codec.of(model)
         for batch in batches:
-            slices = text_slices(batch) if "text" in batch.schema.names else (
+            slices = text_slices(batch, size=TEXT_BYTES) if "text" in batch.schema.names else (
                 batch.slice(at, 500) for at in range(0, batch.num_rows, 500))
             for part in slices:
                 yield convert(codec, part)

@@ -24,6 +24,8 @@ from wattlake.llm.tables import text_slices
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
 EM_STEPS = 12
+# Text taken at a time.  Its trigrams and words need many times its size in memory.
+TEXT_BYTES = 512 << 10
 # Signs beyond ASCII that belong to no word, such as dashes, quotes and emoji.
 SIGNS = r"[^\x00-\x7F\p{L}\p{M}]+"
 # Every byte that is no letter separates words; bytes above 127 belong to letters,
@@ -66,7 +68,7 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
-        for part in text_slices(batch):
+        for part in text_slices(batch, size=TEXT_BYTES):
             _, offsets, buckets = _trigrams(part.column("text"))
             codes, names = pd.factorize(part.column("lang").to_pandas())
             keys = np.repeat(codes, np.diff(offsets)) * BUCKETS + buckets
@@ -170,7 +172,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, size=TEXT_BYTES):
                 shares = mixture(part.column("text"), profiles)
                 order = np.argsort(-shares, axis=1, kind="stable")
                 ranked = np.take_along_axis(shares, order, axis=1)

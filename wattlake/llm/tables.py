@@ -25,8 +25,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about two megabytes of text each.
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text each.
 
     A row is never cut, so one longer text forms a slice of its own.
     """
@@ -34,7 +34,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
     sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
     if not len(sizes):
         return
-    piece = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    piece = (np.cumsum(sizes) - sizes) // size
     cuts = np.flatnonzero(np.diff(piece)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
         yield batch.slice(start, end - start)
